@@ -26,8 +26,28 @@ from nutrimart.operators.vectors import as_ml_vector
 MAX_LITERAL_CELLS = 2_000_000
 
 
-def _dot(v: Column, w: Sequence[float]) -> Column:
-    return sum((v[j] * F.lit(float(x)) for j, x in enumerate(w)), F.lit(0.0))
+def _num(x: float) -> str:
+    """A double literal in Spark SQL text (exact: shortest round-trip form)."""
+    return f"({float(x)!r}D)"
+
+
+def _ref(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _dot_sql(vec: str, w: Sequence[float]) -> str:
+    v = _ref(vec)
+    return "(" + " + ".join(f"{v}[{j}] * {_num(x)}" for j, x in enumerate(w)) + ")"
+
+
+def _sq_norm_sql(vec: str, d: int) -> str:
+    v = _ref(vec)
+    return "(" + " + ".join(f"{v}[{j}] * {v}[{j}]" for j in range(d)) + ")"
+
+
+def _sq_dist_sql(vec: str, c: Sequence[float]) -> str:
+    v = _ref(vec)
+    return "(" + " + ".join(f"({v}[{j}] - {_num(x)}) * ({v}[{j}] - {_num(x)})" for j, x in enumerate(c)) + ")"
 
 
 def _sq_norm(v: Column, d: int) -> Column:
@@ -44,21 +64,17 @@ class ClusterModel:
     def k(self) -> int:
         return len(self.centres)
 
-    def distances(self, v: Column) -> list[Column]:
-        """Squared Euclidean distance from the vector to each centre."""
-        out = []
-        for c in self.centres:
-            out.append(sum(((v[j] - F.lit(x)) * (v[j] - F.lit(x)) for j, x in enumerate(c)), F.lit(0.0)))
-        return out
+    def distances(self, vector_col: str) -> list[Column]:
+        """Squared Euclidean distance from the vector column to each centre."""
+        return [F.expr(_sq_dist_sql(vector_col, c)) for c in self.centres]
 
     def assign(self, df: DataFrame, vector_col: str = "scaled_features",
                prediction: str = "prediction", distance: str = "distance_sq") -> DataFrame:
         """Add the nearest centre's index (ties to the lower index) and the squared distance to it."""
-        v = F.col(vector_col)
         d = [F.col(f"__d{i}") for i in range(self.k)]
         best = F.least(*d) if self.k > 1 else d[0]
         pred = F.coalesce(*[F.when(d[i] == best, F.lit(i)) for i in range(self.k)])
-        staged = df.select("*", *[x.alias(f"__d{i}") for i, x in enumerate(self.distances(v))])
+        staged = df.select("*", *[x.alias(f"__d{i}") for i, x in enumerate(self.distances(vector_col))])
         return staged.select(
             *[F.col(c) for c in df.columns],
             pred.cast("int").alias(prediction),
@@ -86,7 +102,7 @@ def cluster_stats(df: DataFrame, vector_col: str, cluster_col: str, d: int) -> l
         df.groupBy(F.col(cluster_col).alias("label"))
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.sum(_sq_norm(v, d)).alias("q"),
+            F.sum(F.expr(_sq_norm_sql(vector_col, d))).alias("q"),
             *[F.sum(v[j]).alias(f"s{j}") for j in range(d)],
         )
         .collect()
@@ -101,15 +117,13 @@ def cluster_stats(df: DataFrame, vector_col: str, cluster_col: str, d: int) -> l
 
 def silhouette_rows(df: DataFrame, vector_col: str, cluster_col: str, d: int, stats: list) -> Column:
     """Per-row silhouette s = (b - a) / max(a, b) as a column, given ``cluster_stats``."""
-    v = F.col(vector_col)
     label = F.col(cluster_col)
-    x2 = F.col("__x2")
     means = []
     for _, n, q, s in stats:
-        means.append(x2 - F.lit(2.0 / n) * _dot(v, s) + F.lit(q / n))
+        means.append(F.expr(f"`__x2` - {_num(2.0 / n)} * {_dot_sql(vector_col, s)} + {_num(q / n)}"))
     own_mean = F.col("__own")
     own_n = F.col("__own_n")
-    a = (own_mean * own_n) / (own_n - F.lit(1))
+    a = F.when(own_n > 1, (own_mean * own_n) / (own_n - F.lit(1)))
     b = F.least(*[F.when(~label.eqNullSafe(F.lit(lab)), F.col(f"__m{i}")) for i, (lab, _, _, _) in enumerate(stats)])
     m = F.greatest(a, b)
     s = F.when((own_n <= 1) | (m == 0), F.lit(0.0)).otherwise((b - a) / m)
@@ -141,7 +155,7 @@ def _score(df: DataFrame, vector_col: str, cluster_col: str, d: int, stats: list
     own_n = F.coalesce(*[F.when(label.eqNullSafe(F.lit(lab)), F.lit(n)) for lab, n, _, _ in stats])
     v = F.col(vector_col)
     extra = [F.col(cost_col)] if cost_col else []
-    staged = df.select(v.alias(vector_col), label.alias(cluster_col), _sq_norm(v, d).alias("__x2"), *extra)
+    staged = df.select(v.alias(vector_col), label.alias(cluster_col), F.expr(_sq_norm_sql(vector_col, d)).alias("__x2"), *extra)
     staged = staged.select("*", *[m.alias(f"__m{i}") for i, m in enumerate(means)])
     staged = staged.select("*", own.alias("__own"), own_n.alias("__own_n"))
     aggs = [
@@ -154,31 +168,118 @@ def _score(df: DataFrame, vector_col: str, cluster_col: str, d: int, stats: list
     return staged.agg(*aggs)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core for the repeated passes of fitting and scoring.
+
+    A small table read from one file is a single partition, which would leave every pass to one
+    task; a large table already has more partitions than cores and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def fit_many(df: DataFrame, ks: Sequence[int], vector_col: str = "scaled_features", seed: int = 42,
+             max_iter: int = 20, tol: float = 1e-4, parallelism: int = 4) -> dict[int, ClusterModel]:
+    """Fit one k-means model per k, up to ``parallelism`` fits at a time.
+
+    Each fit is a sequence of small Spark jobs; running several from a thread pool keeps the
+    cluster busy between them, as MLlib's own model tuning does.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def fit(k: int) -> ClusterModel:
+        return fit_kmeans(df, k, vector_col, seed, max_iter, tol)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
+        return dict(zip(ks, pool.map(fit, ks)))
+
+
+def score_many(df: DataFrame, models: dict[int, ClusterModel], vector_col: str, d: int) -> list[tuple]:
+    """Silhouette and cost of several models on the same rows in two passes over them.
+
+    Pass one assigns every row under every model and sums each (model, cluster); pass two
+    computes every model's per-row silhouette and averages them. Returns (k, silhouette, cost)
+    per model, the silhouette None when the model put every row in one cluster.
+
+    The arithmetic is staged in projections whose columns are each used several times, so the
+    optimizer keeps them apart and every stage stays small enough for code generation.
+    """
+    v = F.col(vector_col)
+    ks = list(models)
+    dist = {(k, i): expr for k in ks for i, expr in enumerate(models[k].distances(vector_col))}
+    staged = df.select(
+        v.alias("v"), *[expr.alias(f"__dist_{k}_{i}") for (k, i), expr in dist.items()]
+    )
+    picks = []
+    for k in ks:
+        cols = [f"`__dist_{k}_{i}`" for i in range(models[k].k)]
+        best = f"least({', '.join(cols)})" if len(cols) > 1 else cols[0]
+        pred = "CASE " + " ".join(f"WHEN {c} = {best} THEN {i}" for i, c in enumerate(cols)) + " END"
+        picks += [F.expr(pred).alias(f"__p{k}"), F.expr(best).alias(f"__d{k}")]
+    assigned = staged.select("v", *picks)
+    entries = F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"__p{k}").alias("c")) for k in ks])
+    per_cluster = (
+        assigned.select("v", F.inline(entries))
+        .groupBy("k", "c")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.expr(_sq_norm_sql("v", d))).alias("q"),
+            *[F.sum(F.col("v")[j]).alias(f"s{j}") for j in range(d)],
+        )
+        .collect()
+    )
+    stats: dict[int, list] = {k: [] for k in ks}
+    for r in sorted(per_cluster, key=lambda r: (r["k"], r["c"])):
+        stats[r["k"]].append((r["c"], int(r["n"]), float(r["q"]), [float(r[f"s{j}"]) for j in range(d)]))
+    scorable = [k for k in ks if len(stats[k]) >= 2]
+
+    with_norm = assigned.select("*", F.expr(_sq_norm_sql("v", d)).alias("__x2"))
+    means = []
+    for k in scorable:
+        for c, n, q, s in stats[k]:
+            means.append(F.expr(f"`__x2` - {_num(2.0 / n)} * {_dot_sql('v', s)} + {_num(q / n)}").alias(f"__m_{k}_{c}"))
+    with_means = with_norm.select("*", *means)
+    ab = []
+    for k in scorable:
+        label = f"`__p{k}`"
+        m = {c: f"`__m_{k}_{c}`" for c, _, _, _ in stats[k]}
+        own = "CASE " + " ".join(f"WHEN {label} = {c} THEN {m[c]}" for c, _, _, _ in stats[k]) + " END"
+        own_n = "CASE " + " ".join(f"WHEN {label} = {c} THEN {float(n)!r}D" for c, n, _, _ in stats[k]) + " END"
+        b = "least(" + ", ".join(f"CASE WHEN {label} <> {c} THEN {m[c]} END" for c, _, _, _ in stats[k]) + ")"
+        a_sql = f"CASE WHEN ({own_n}) > 1 THEN ({own}) * ({own_n}) / (({own_n}) - 1.0D) END"
+        ab += [F.expr(a_sql).alias(f"__a{k}"),
+               F.expr(own_n).alias(f"__n{k}"), F.expr(b).alias(f"__b{k}")]
+    with_ab = with_means.select(*[f"__d{k}" for k in ks], *ab)
+    aggs = [F.sum(f"__d{k}").alias(f"cost{k}") for k in ks]
+    for k in scorable:
+        a, b, n = f"`__a{k}`", f"`__b{k}`", f"`__n{k}`"
+        s = f"CASE WHEN {n} <= 1 OR greatest({a}, {b}) = 0 THEN 0.0D ELSE ({b} - {a}) / greatest({a}, {b}) END"
+        aggs.append(F.expr(f"avg({s})").alias(f"sil{k}"))
+    row = with_ab.agg(*aggs).first()
+    return [
+        (k, float(row[f"sil{k}"]) if k in scorable else None, float(row[f"cost{k}"]))
+        for k in ks
+    ]
+
+
 def sweep_k(df: DataFrame, ks: Iterable[int] = range(2, 10), vector_col: str = "scaled_features",
-            seed: int = 42, max_iter: int = 20, tol: float = 1e-4) -> DataFrame:
+            seed: int = 42, max_iter: int = 20, tol: float = 1e-4, parallelism: int = 8) -> DataFrame:
     """Fit, assign and score k-means for each k: k, silhouette (NULL for one cluster), cost.
 
     The vectors are persisted once for all fits and released afterwards; scores are computed on
     the training rows.
     """
-    vectors = df.select(vector_col).persist(StorageLevel.MEMORY_AND_DISK)
+    ks = list(ks)
+    vectors = spread(df.select(vector_col)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         first = vectors.select(F.size(vector_col).alias("d")).first()
         if first is None:
             raise ValueError("cannot cluster an empty table")
         d = int(first["d"])
-        results = []
-        for k in ks:
-            model = fit_kmeans(vectors, k, vector_col, seed, max_iter, tol)
-            assigned = model.assign(vectors, vector_col)
-            stats = cluster_stats(assigned, vector_col, "prediction", d)
-            if len(stats) < 2:
-                cost = assigned.agg(F.sum("distance_sq")).first()[0]
-                results.append((k, None, float(cost)))
-                continue
-            row = _score(assigned, vector_col, "prediction", d, stats, cost_col="distance_sq").first()
-            results.append((k, float(row["silhouette"]), float(row["cost"])))
+        models = fit_many(vectors, ks, vector_col, seed, max_iter, tol, parallelism)
+        results = score_many(vectors, models, vector_col, d)
         return df.sparkSession.createDataFrame(results, "k int, silhouette double, cost double")
     finally:
         vectors.unpersist()
-
