@@ -21,6 +21,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nutrimart.functions.partitions import spread
 from nutrimart.operators.vectors import as_ml_vector
 
 MAX_LITERAL_CELLS = 2_000_000
@@ -168,18 +169,6 @@ def _score(df: DataFrame, vector_col: str, cluster_col: str, d: int, stats: list
     return staged.agg(*aggs)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """At least one partition per core for the repeated passes of fitting and scoring.
-
-    A small table read from one file is a single partition, which would leave every pass to one
-    task; a large table already has more partitions than cores and is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def fit_many(df: DataFrame, ks: Sequence[int], vector_col: str = "scaled_features", seed: int = 42,
              max_iter: int = 20, tol: float = 1e-4, parallelism: int = 4) -> dict[int, ClusterModel]:
     """Fit one k-means model per k, up to ``parallelism`` fits at a time.

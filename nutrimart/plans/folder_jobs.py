@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nutrimart.functions.columns import col
+from nutrimart.functions.partitions import spread
 from nutrimart.operators import clean, kmeans, profile, stats, text
 from nutrimart.operators.vectors import Scaler, assemble, fit_scaler, prepare_features
 from nutrimart.operators.vectors import scaler_stddevs as _scaler_stddevs
@@ -153,7 +154,7 @@ def missing_pattern_counts(spark, folder):
 
 
 def exact_distinct_per_column(spark, folder):
-    return profile.distinct_per_column(table(spark, folder, "products"))
+    return profile.distinct_per_column(spread(table(spark, folder, "products")))
 
 
 def approx_distinct_per_column(spark, folder):
@@ -250,7 +251,7 @@ def best_k_by_silhouette(spark, folder):
 
 
 def _mart_in_memory(spark, folder) -> DataFrame:
-    prepared, _ = prepare_features(_facts(spark, folder), FEATURES)
+    prepared, _ = prepare_features(spread(_facts(spark, folder)), FEATURES)
     return prepared.select(*[F.col(c).cast("float").alias(c) for c in FEATURES], "features", "scaled_features")
 
 
@@ -354,7 +355,7 @@ def _categorised(spark, folder) -> tuple[DataFrame, Scaler]:
 
 def silhouette_by_category(spark, folder):
     rows, _ = _categorised(spark, folder)
-    return kmeans.silhouette(rows, "v", "categories_tags", len(FEATURES))
+    return kmeans.silhouette(spread(rows), "v", "categories_tags", len(FEATURES))
 
 
 def assign_to_category_centres(spark, folder):

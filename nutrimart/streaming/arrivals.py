@@ -30,14 +30,17 @@ ARRIVAL_SCHEMA = T.StructType(
 )
 
 
-def read_arrivals(spark: SparkSession, landing: str, files_per_batch: int = 1,
+def read_arrivals(spark: SparkSession, landing: str, files_per_batch: int | None = 1,
                   schema: T.StructType = ARRIVAL_SCHEMA) -> DataFrame:
-    """The arrival files under ``landing`` as a stream, oldest file first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+    """The arrival files under ``landing`` as a stream, oldest file first.
+
+    One file per micro-batch keeps the order of arrival for jobs that keep the first delivery;
+    order-free jobs pass ``None`` and take every waiting file in one micro-batch.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
@@ -125,7 +128,7 @@ def hourly_arrivals_watermarked(spark: SparkSession, landing: str, out_path: str
 
 def feature_coverage(spark: SparkSession, landing: str, out_path: str, checkpoint: str) -> DataFrame:
     """Coverage of each feature over every arrival row seen so far (redeliveries included)."""
-    stream = read_arrivals(spark, landing)
+    stream = read_arrivals(spark, landing, files_per_batch=None)
     totals = stream.agg(
         F.count(F.lit(1)).alias("n_rows"), *[F.count(col(c)).alias(c) for c in FEATURES]
     )
@@ -149,7 +152,7 @@ def scaled_arrivals(stream: DataFrame, scaler: Scaler) -> DataFrame:
 def assign_arrivals(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
                     scaler: Scaler, model: ClusterModel) -> DataFrame:
     """Assign every arriving row to its nearest centre; output arrival_id, file_name, code, prediction."""
-    assigned = model.assign(scaled_arrivals(read_arrivals(spark, landing), scaler), "scaled_features")
+    assigned = model.assign(scaled_arrivals(read_arrivals(spark, landing, files_per_batch=None), scaler), "scaled_features")
     run_append(assigned.select("arrival_id", "file_name", "code", "prediction"), out_path, checkpoint)
     return spark.read.parquet(out_path)
 
@@ -181,7 +184,7 @@ def latest_by_code(spark: SparkSession, landing: str, out_path: str, checkpoint:
     table at ``out_path`` is replaced with the current winners on every micro-batch.
     """
     use_rocksdb_state(spark)
-    stream = read_arrivals(spark, landing)
+    stream = read_arrivals(spark, landing, files_per_batch=None)
     winners = stream.groupBy(product_key(F.col("code")).alias("code")).agg(
         F.max(F.struct("modified_at", "arrival_id", *[col(c) for c in FEATURES])).alias("w")
     )
