@@ -157,3 +157,31 @@ def implausible_values(
     return df.select(*[col(i) for i in id_cols], F.explode(hits).alias("hit")).select(
         *[col(i) for i in id_cols], "hit.column_name", "hit.value"
     )
+
+
+def unit_inconsistencies(df: DataFrame, id_cols: Sequence[str] = ("code",),
+                         tolerance: float = 0.05) -> DataFrame:
+    """Rows whose paired nutrients disagree beyond ``tolerance`` (relative).
+
+    Energy is given twice (kJ and kcal; 1 kcal = 4.184 kJ) and salt is 2.5 times sodium. Only
+    rows with both values present, finite and positive are checked. Output: the id columns,
+    check ('energy' or 'salt'), expected (from the first value) and actual (the second).
+    """
+    checks = [
+        ("energy", "energy_kcal_100g", "energy_100g", 4.184),
+        ("salt", "sodium_100g", "salt_100g", 2.5),
+    ]
+    hits = []
+    for name, base, other, factor in checks:
+        b, o = col(base), col(other)
+        usable = finite(b) & finite(o) & (b > 0) & (o > 0)
+        expected = b * F.lit(factor)
+        off = F.abs(o - expected) > F.lit(tolerance) * expected
+        hits.append(
+            F.when(usable & off, F.struct(F.lit(name).alias("check"), expected.alias("expected"),
+                                          o.cast("double").alias("actual")))
+        )
+    found = F.filter(F.array(*hits), lambda s: s.isNotNull())
+    return df.select(*[col(i) for i in id_cols], F.explode(found).alias("hit")).select(
+        *[col(i) for i in id_cols], "hit.check", "hit.expected", "hit.actual"
+    )

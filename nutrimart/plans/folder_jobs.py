@@ -64,6 +64,11 @@ def implausible_nutrient_rows(spark, folder):
     return clean.implausible_values(table(spark, folder, "products"))
 
 
+def nutrient_unit_consistency(spark, folder):
+    """Export rows whose kJ and kcal energies, or salt and sodium, disagree by more than 5 %."""
+    return clean.unit_inconsistencies(table(spark, folder, "products"))
+
+
 # ---- vectors --------------------------------------------------------------------------------
 
 
