@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nutrimart.functions.columns import casefold_nfc, strip_cr
+from nutrimart.runtime import shared_dir
 
 
 def read_lines(spark: SparkSession, paths) -> DataFrame:
@@ -117,32 +118,43 @@ def approx_frequent_words(
     summaries undercounts any word by at most error * N (N = all tokens). Adding error * N back
     gives est_count with true <= est_count <= true + error * N. A word is reported when est_count
     reaches support * N, so every word at support appears and none below (support - error) * N.
+
+    The tokens are read once: each partition also reports its token count, and the summaries
+    (at most ceil(1/error) rows per partition) are checkpointed before N is taken from them.
     """
     capacity = math.ceil(1 / error)
+    shared_dir(tokens.sparkSession)
 
     def misra_gries(batches):
         # Frequent-item summary of one partition's tokens. Each kept count undercounts its word by
         # at most n / (capacity + 1) for the partition's n tokens; memory stays within capacity
-        # counters plus one input batch. Nested so that it ships to executors by value.
+        # counters plus one input batch. The partition's n is reported under a NULL word.
+        # Nested so that it ships to executors by value.
         summary = pd.Series(dtype="int64")
+        n = 0
         for pdf in batches:
+            n += len(pdf)
             merged = summary.add(pdf["word"].value_counts(), fill_value=0).astype("int64")
             if len(merged) > capacity:
                 cut = merged.nlargest(capacity + 1).iloc[-1]
                 merged = merged[merged > cut] - cut
             summary = merged
-        yield pd.DataFrame({"word": summary.index.astype(object), "count": summary.values.astype("int64")})
-
-    n_tokens = tokens.count()
-    slack = math.floor(n_tokens * error)
-    summaries = tokens.select("word").mapInPandas(
-        misra_gries, "word string, count bigint"
-    )
-    return (
-        summaries.groupBy("word")
-        .agg((F.sum("count") + F.lit(slack)).cast("bigint").alias("est_count"))
-        .filter(F.col("est_count") >= F.lit(n_tokens * support))
+        words = list(summary.index.astype(object)) + [None]
+        yield pd.DataFrame({"word": words, "count": list(summary.values.astype("int64")) + [n]})
+
+    summaries = (
+        tokens.select("word")
+        .mapInPandas(misra_gries, "word string, count bigint")
+        .groupBy("word")
+        .agg(F.sum("count").alias("c"))
+        .checkpoint(eager=True)
     )
+    total = summaries.filter(F.col("word").isNull()).select("c").first()
+    n_tokens = int(total["c"]) if total is not None and total["c"] is not None else 0
+    slack = math.floor(n_tokens * error)
+    return summaries.filter(F.col("word").isNotNull()).select(
+        "word", (F.col("c") + F.lit(slack)).cast("bigint").alias("est_count")
+    ).filter(F.col("est_count") >= F.lit(n_tokens * support))
 
 
 def lines_per_file(lines: DataFrame, file_col: str = "source_file", value_col: str = "value",

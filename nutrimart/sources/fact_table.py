@@ -86,16 +86,14 @@ def bulk_load(df: DataFrame, path: str, batch_size: int) -> DataFrame:
     """Load many rows in batches of at most ``batch_size`` rows per file, as one committed load.
 
     Returns one row: n_input (rows offered) and n_loaded (rows of this load in the table after the
-    commit). An empty input loads nothing and is not an error.
+    commit). The input is counted in its own column-pruned pass rather than cached. An empty
+    input loads nothing and is not an error.
     """
     if batch_size <= 0:
         raise ValueError("batch_size must be positive")
     spark = df.sparkSession
-    rows = _conform(df, FACT_SCHEMA).persist()
-    try:
-        n_input = rows.count()
-        load_id = append_rows(rows, path, rows_per_file=batch_size)
-    finally:
-        rows.unpersist()
+    rows = _conform(df, FACT_SCHEMA)
+    n_input = rows.count()
+    load_id = append_rows(rows, path, rows_per_file=batch_size)
     n_loaded = read_load(spark, path, load_id).count()
     return spark.createDataFrame([(n_input, n_loaded)], "n_input bigint, n_loaded bigint")
