@@ -1,7 +1,6 @@
 from pyspark.sql import functions as F
 
 from nutrimart.runtime import new_run_dir
-from nutrimart.schema import FEATURES
 from nutrimart.sources import fact_table
 from nutrimart.streaming import arrivals, files
 from tests.compare import multiset

@@ -1,7 +1,6 @@
 import unicodedata
 from collections import Counter
 
-import pytest
 
 from nutrimart.operators import text
 

@@ -1,9 +1,6 @@
-import itertools
-import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from nutrimart.operators import kmeans
 from nutrimart.operators.vectors import assemble, fit_scaler, prepare_features
