@@ -88,11 +88,17 @@ class ClusterModel:
 
 
 def fit_kmeans(df: DataFrame, k: int, vector_col: str = "scaled_features", seed: int = 42,
-               max_iter: int = 20, tol: float = 1e-4) -> ClusterModel:
-    """Fit k-means (Euclidean) on an array<double> column; fewer than k distinct points give fewer centres."""
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="__v",
+               max_iter: int = 20, tol: float = 1e-4, ml_vector_col: str | None = None) -> ClusterModel:
+    """Fit k-means (Euclidean) on an array<double> column; fewer than k distinct points give fewer centres.
+
+    ``ml_vector_col`` names a column already holding the vectors as MLlib vectors; with it, a
+    persisted ``df`` is used as it is and MLlib does not cache a converted copy of its own.
+    """
+    if ml_vector_col is None:
+        df, ml_vector_col = df.select(as_ml_vector(vector_col).alias("__v")), "__v"
+    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol=ml_vector_col,
                 distanceMeasure="euclidean")
-    model = km.fit(df.select(as_ml_vector(vector_col).alias("__v")))
+    model = km.fit(df)
     return ClusterModel(tuple(tuple(float(x) for x in c) for c in model.clusterCenters()))
 
 
@@ -170,7 +176,8 @@ def _score(df: DataFrame, vector_col: str, cluster_col: str, d: int, stats: list
 
 
 def fit_many(df: DataFrame, ks: Sequence[int], vector_col: str = "scaled_features", seed: int = 42,
-             max_iter: int = 20, tol: float = 1e-4, parallelism: int = 4) -> dict[int, ClusterModel]:
+             max_iter: int = 20, tol: float = 1e-4, parallelism: int = 4,
+             ml_vector_col: str | None = None) -> dict[int, ClusterModel]:
     """Fit one k-means model per k, up to ``parallelism`` fits at a time.
 
     Each fit is a sequence of small Spark jobs; running several from a thread pool keeps the
@@ -179,7 +186,7 @@ def fit_many(df: DataFrame, ks: Sequence[int], vector_col: str = "scaled_feature
     from concurrent.futures import ThreadPoolExecutor
 
     def fit(k: int) -> ClusterModel:
-        return fit_kmeans(df, k, vector_col, seed, max_iter, tol)
+        return fit_kmeans(df, k, vector_col, seed, max_iter, tol, ml_vector_col)
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
         return dict(zip(ks, pool.map(fit, ks)))
@@ -189,8 +196,8 @@ def score_many(df: DataFrame, models: dict[int, ClusterModel], vector_col: str,
     """Silhouette and cost of several models on the same rows in two passes over them.
 
     Pass one assigns every row under every model and sums each (model, cluster); pass two
-    computes every model's per-row silhouette and averages them. Returns (k, silhouette, cost)
-    per model, the silhouette None when the model put every row in one cluster.
+    computes every model's per-row silhouette and averages them. Returns (k, silhouette, cost,
+    n_rows) per model, the silhouette None when the model put every row in one cluster.
 
     The arithmetic is staged in projections whose columns are each used several times, so the
     optimizer keeps them apart and every stage stays small enough for code generation.
@@ -247,28 +254,34 @@ def score_many(df: DataFrame, models: dict[int, ClusterModel], vector_col: str,
         s = f"CASE WHEN {n} <= 1 OR greatest({a}, {b}) = 0 THEN 0.0D ELSE ({b} - {a}) / greatest({a}, {b}) END"
         aggs.append(F.expr(f"avg({s})").alias(f"sil{k}"))
     row = with_ab.agg(*aggs).first()
+    n_rows = sum(n for _, n, _, _ in stats[ks[0]]) if ks else 0
     return [
-        (k, float(row[f"sil{k}"]) if k in scorable else None, float(row[f"cost{k}"]))
+        (k, float(row[f"sil{k}"]) if k in scorable else None, float(row[f"cost{k}"]), n_rows)
         for k in ks
     ]
 
 
 def sweep_k(df: DataFrame, ks: Iterable[int] = range(2, 10), vector_col: str = "scaled_features",
-            seed: int = 42, max_iter: int = 20, tol: float = 1e-4, parallelism: int = 8) -> DataFrame:
+            seed: int = 42, max_iter: int = 20, tol: float = 1e-4, parallelism: int = 8,
+            with_rows: bool = False) -> DataFrame:
     """Fit, assign and score k-means for each k: k, silhouette (NULL for one cluster), cost.
 
     The vectors are persisted once for all fits and released afterwards; scores are computed on
-    the training rows.
+    the training rows. ``with_rows`` adds n_rows, the number of rows clustered.
     """
     ks = list(ks)
-    vectors = spread(df.select(vector_col)).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = spread(df.select(vector_col)).select(
+        vector_col, as_ml_vector(vector_col).alias("__ml")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         first = vectors.select(F.size(vector_col).alias("d")).first()
         if first is None:
             raise ValueError("cannot cluster an empty table")
         d = int(first["d"])
-        models = fit_many(vectors, ks, vector_col, seed, max_iter, tol, parallelism)
-        results = score_many(vectors, models, vector_col, d)
-        return df.sparkSession.createDataFrame(results, "k int, silhouette double, cost double")
+        models = fit_many(vectors, ks, vector_col, seed, max_iter, tol, parallelism, ml_vector_col="__ml")
+        results = score_many(vectors.select(vector_col), models, vector_col, d)
+        schema = "k int, silhouette double, cost double, n_rows bigint"
+        out = df.sparkSession.createDataFrame(results, schema)
+        return out if with_rows else out.drop("n_rows")
     finally:
         vectors.unpersist()

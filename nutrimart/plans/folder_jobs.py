@@ -378,13 +378,29 @@ def assign_to_category_centres(spark, folder):
 
 
 def kmeans_sweep_products(spark, folder):
-    current = clean.latest_per_code(table(spark, folder, "products")).filter(clean.all_finite(FEATURES))
-    scaler = fit_scaler(current, FEATURES)
-    vec = F.array(*[col(c).cast("double") for c in FEATURES])
-    vectors = current.select(scaler.scale(vec).alias("scaled_features"))
-    n_rows = vectors.count()
-    sweep = kmeans.sweep_k(vectors, range(2, 10), "scaled_features", 42)
-    return sweep.select("k", F.lit(n_rows).cast("bigint").alias("n_rows"), "silhouette", "cost")
+    """The k sweep on the current product versions with finite features, scaled by their stddev.
+
+    The current versions (two aggregations over the export) are kept once for the scaler and
+    the sweep instead of being derived again for each.
+    """
+    from pyspark import StorageLevel
+
+    current = (
+        clean.latest_per_code(table(spark, folder, "products"))
+        .filter(clean.all_finite(FEATURES))
+        .select(*FEATURES)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        scaler = fit_scaler(current, FEATURES)
+        vec = F.array(*[col(c).cast("double") for c in FEATURES])
+        vectors = current.select(scaler.scale(vec).alias("scaled_features"))
+        rows = kmeans.sweep_k(vectors, range(2, 10), "scaled_features", 42, with_rows=True).collect()
+    finally:
+        current.unpersist()
+    return spark.createDataFrame(
+        [(r.k, r.n_rows, r.silhouette, r.cost) for r in rows], "k int, n_rows bigint, silhouette double, cost double"
+    )
 
 
 # ---- arrivals -------------------------------------------------------------------------------

@@ -106,9 +106,7 @@ def food_clustering(lines: DataFrame, fact_path: str, work_dir: str, ks: Iterabl
     spark = lines.sparkSession
     ingest_feed_files(lines, fact_path, f"{work_dir}/rejects", f"{work_dir}/audit")
     mart, _ = build_feature_mart(fact_table.read_fact_table(spark, fact_path), f"{work_dir}/mart")
-    n_rows = mart.count()
-    sweep = sweep_k(mart, ks, "scaled_features", seed)
-    return sweep.select("k", "silhouette", "cost", F.lit(n_rows).cast("bigint").alias("n_rows"))
+    return sweep_k(mart, ks, "scaled_features", seed, with_rows=True)
 
 
 def fit_mart_model(mart: DataFrame, k: int, seed: int = 42) -> ClusterModel:
