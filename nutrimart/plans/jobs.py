@@ -57,6 +57,17 @@ def ingest_feed_files(lines: DataFrame, fact_path: str, rejects_path: str, audit
     return fact_table.read_load(spark, fact_path, load_id)
 
 
+def ingest_export_files(spark: SparkSession, paths, fact_path: str, work_dir: str) -> DataFrame:
+    """Load tab-separated export files from storage into the fact table; return the rows appended.
+
+    Rejected lines and per-file counts are written under ``work_dir``.
+    """
+    from nutrimart.sources.files import read_numbered_lines
+
+    return ingest_feed_files(read_numbered_lines(spark, paths), fact_path, f"{work_dir}/rejects",
+                             f"{work_dir}/audit")
+
+
 def build_feature_mart(facts: DataFrame, mart_path: str) -> tuple[DataFrame, Scaler]:
     """Fill, assemble and scale the fact table's rows and publish them as the mart.
 
