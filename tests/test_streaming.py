@@ -66,3 +66,21 @@ def test_upsert_keeps_latest_per_code(spark):
         if key not in best or cand > best[key]:
             best[key] = cand
     assert got == {k: v[1] for k, v in best.items()}
+
+
+def test_assignment_stream_equals_batch_and_restart_adds_nothing(spark):
+    from nutrimart.operators.kmeans import ClusterModel
+    from nutrimart.operators.vectors import Scaler
+    from nutrimart.schema import FEATURES
+
+    table = spark.read.parquet(f"{data_dir('odd')}/feature_arrivals.parquet")
+    run = new_run_dir(spark, "test-assign")
+    table.repartition("file_name").write.partitionBy("file_name").parquet(f"{run}/landing")
+    scaler = Scaler(tuple(FEATURES), tuple([0.0] + [1.0] * 9))
+    model = ClusterModel((tuple([0.0] * 10), tuple([0.0] + [100.0] * 9)))
+    first = arrivals.assign_arrivals(spark, f"{run}/landing", f"{run}/out", f"{run}/ck", scaler, model).collect()
+    again = arrivals.assign_arrivals(spark, f"{run}/landing", f"{run}/out", f"{run}/ck", scaler, model).collect()
+    batch_input = arrivals.scaled_arrivals(table, scaler)
+    batch = model.assign(batch_input, "scaled_features").select("arrival_id", "file_name", "code", "prediction")
+    assert multiset(first) == multiset(again) == multiset(batch.collect())
+    assert len(first) == table.count()
