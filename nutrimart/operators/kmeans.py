@@ -13,6 +13,7 @@ norms; for the point's own cluster the sum over the other n - 1 points is divide
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -29,7 +30,10 @@ MAX_LITERAL_CELLS = 2_000_000
 
 def _num(x: float) -> str:
     """A double literal in Spark SQL text (exact: shortest round-trip form)."""
-    return f"({float(x)!r}D)"
+    x = float(x)
+    if math.isfinite(x):
+        return f"({x!r}D)"
+    return "CAST('NaN' AS DOUBLE)" if math.isnan(x) else f"CAST('{'-' if x < 0 else ''}Infinity' AS DOUBLE)"
 
 
 def _ref(name: str) -> str:
@@ -51,10 +55,6 @@ def _sq_dist_sql(vec: str, c: Sequence[float]) -> str:
     return "(" + " + ".join(f"({v}[{j}] - {_num(x)}) * ({v}[{j}] - {_num(x)})" for j, x in enumerate(c)) + ")"
 
 
-def _sq_norm(v: Column, d: int) -> Column:
-    return sum((v[j] * v[j] for j in range(d)), F.lit(0.0))
-
-
 @dataclass(frozen=True)
 class ClusterModel:
     """Fitted k-means centres, in MLlib's cluster order."""
@@ -82,10 +82,6 @@ class ClusterModel:
             best.alias(distance),
         )
 
-    def to_frame(self, spark) -> DataFrame:
-        rows = [(i, [float(x) for x in c]) for i, c in enumerate(self.centres)]
-        return spark.createDataFrame(rows, "cluster int, centre array<double>")
-
 
 def fit_kmeans(df: DataFrame, k: int, vector_col: str = "scaled_features", seed: int = 42,
                max_iter: int = 20, tol: float = 1e-4, ml_vector_col: str | None = None) -> ClusterModel:
@@ -122,21 +118,6 @@ def cluster_stats(df: DataFrame, vector_col: str, cluster_col: str, d: int) -> l
     )
 
 
-def silhouette_rows(df: DataFrame, vector_col: str, cluster_col: str, d: int, stats: list) -> Column:
-    """Per-row silhouette s = (b - a) / max(a, b) as a column, given ``cluster_stats``."""
-    label = F.col(cluster_col)
-    means = []
-    for _, n, q, s in stats:
-        means.append(F.expr(f"`__x2` - {_num(2.0 / n)} * {_dot_sql(vector_col, s)} + {_num(q / n)}"))
-    own_mean = F.col("__own")
-    own_n = F.col("__own_n")
-    a = F.when(own_n > 1, (own_mean * own_n) / (own_n - F.lit(1)))
-    b = F.least(*[F.when(~label.eqNullSafe(F.lit(lab)), F.col(f"__m{i}")) for i, (lab, _, _, _) in enumerate(stats)])
-    m = F.greatest(a, b)
-    s = F.when((own_n <= 1) | (m == 0), F.lit(0.0)).otherwise((b - a) / m)
-    return means, s
-
-
 def silhouette(df: DataFrame, vector_col: str, cluster_col: str, d: int | None = None) -> DataFrame:
     """Mean squared-Euclidean silhouette of vectors grouped by ``cluster_col``.
 
@@ -154,25 +135,30 @@ def silhouette(df: DataFrame, vector_col: str, cluster_col: str, d: int | None =
     return _score(df, vector_col, cluster_col, d, stats)
 
 
-def _score(df: DataFrame, vector_col: str, cluster_col: str, d: int, stats: list,
-           cost_col: str | None = None) -> DataFrame:
-    means, s = silhouette_rows(df, vector_col, cluster_col, d, stats)
+def _score(df: DataFrame, vector_col: str, cluster_col: str, d: int, stats: list) -> DataFrame:
+    """Mean per-row silhouette s = (b - a) / max(a, b) given ``cluster_stats``, in staged projections."""
     label = F.col(cluster_col)
+    means = [
+        F.expr(f"`__x2` - {_num(2.0 / n)} * {_dot_sql(vector_col, s)} + {_num(q / n)}")
+        for _, n, q, s in stats
+    ]
     own = F.coalesce(*[F.when(label.eqNullSafe(F.lit(lab)), F.col(f"__m{i}")) for i, (lab, _, _, _) in enumerate(stats)])
     own_n = F.coalesce(*[F.when(label.eqNullSafe(F.lit(lab)), F.lit(n)) for lab, n, _, _ in stats])
-    v = F.col(vector_col)
-    extra = [F.col(cost_col)] if cost_col else []
-    staged = df.select(v.alias(vector_col), label.alias(cluster_col), F.expr(_sq_norm_sql(vector_col, d)).alias("__x2"), *extra)
+    staged = df.select(F.col(vector_col).alias(vector_col), label.alias(cluster_col),
+                       F.expr(_sq_norm_sql(vector_col, d)).alias("__x2"))
     staged = staged.select("*", *[m.alias(f"__m{i}") for i, m in enumerate(means)])
     staged = staged.select("*", own.alias("__own"), own_n.alias("__own_n"))
-    aggs = [
+    n = F.col("__own_n")
+    a = F.when(n > 1, F.col("__own") * n / (n - F.lit(1)))
+    b = F.least(*[F.when(~label.eqNullSafe(F.lit(lab)), F.col(f"__m{i}")) for i, (lab, _, _, _) in enumerate(stats)])
+    staged = staged.select(n.alias("__n"), a.alias("__a"), b.alias("__b"))
+    top = F.greatest("__a", "__b")
+    s = F.when((F.col("__n") <= 1) | (top == 0), F.lit(0.0)).otherwise((F.col("__b") - F.col("__a")) / top)
+    return staged.agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.lit(len(stats)).cast("bigint").alias("n_clusters"),
         F.avg(s).alias("silhouette"),
-    ]
-    if cost_col:
-        aggs.append(F.sum(cost_col).alias("cost"))
-    return staged.agg(*aggs)
+    )
 
 
 def fit_many(df: DataFrame, ks: Sequence[int], vector_col: str = "scaled_features", seed: int = 42,
