@@ -16,6 +16,7 @@ from nutrimart.operators.clean import fill_missing, product_key
 from nutrimart.operators.kmeans import ClusterModel
 from nutrimart.operators.vectors import Scaler
 from nutrimart.schema import FEATURES
+from nutrimart.runtime import make_dirs
 from nutrimart.streaming.runner import run_append, run_complete, use_rocksdb_state
 
 ARRIVAL_SCHEMA = T.StructType(
@@ -176,20 +177,54 @@ def cluster_counts(spark: SparkSession, landing: str, out_path: str, checkpoint:
     )
 
 
-def latest_by_code(spark: SparkSession, landing: str, out_path: str, checkpoint: str) -> DataFrame:
+def latest_by_code(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
+                   buckets: int = 64) -> DataFrame:
     """Keep the latest features per product key (trimmed code) as rows arrive.
 
     The winner per key has the greatest modified_at, ties to the greater arrival_id; an older
-    late row or a redelivery changes nothing. The per-key winner is streaming state, and the
-    table at ``out_path`` is replaced with the current winners on every micro-batch.
+    late row or a redelivery changes nothing. The per-key winner is streaming state; each
+    micro-batch emits only the keys it touched (update mode), and those are merged into the
+    table at ``out_path``, which is split into ``buckets`` folders by a hash of the key: only the
+    folders holding a touched key are rewritten, each from its current rows minus the touched keys
+    plus their new winners. A replayed micro-batch merges the same winners again, which changes
+    nothing.
     """
     use_rocksdb_state(spark)
     stream = read_arrivals(spark, landing, files_per_batch=None)
     winners = stream.groupBy(product_key(F.col("code")).alias("code")).agg(
         F.max(F.struct("modified_at", "arrival_id", *[col(c) for c in FEATURES])).alias("w")
     )
-    run_complete(winners, out_path, checkpoint)
-    return spark.read.parquet(out_path).select(
-        "code", F.col("w.arrival_id").alias("arrival_id"), F.col("w.modified_at").alias("modified_at"),
-        *[F.col("w")[c].alias(c) for c in FEATURES],
+    fields = ["code", "arrival_id", "modified_at", *FEATURES]
+    target_schema = T.StructType(
+        [T.StructField("code", T.StringType()), T.StructField("arrival_id", T.LongType()),
+         T.StructField("modified_at", T.TimestampType())]
+        + [T.StructField(c, T.FloatType()) for c in FEATURES]
+        + [T.StructField("bucket", T.IntegerType())]
+    )
+    staging = f"{checkpoint}/merge-staging"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.select(
+            "code", F.col("w.arrival_id").alias("arrival_id"), F.col("w.modified_at").alias("modified_at"),
+            *[F.col("w")[c].alias(c) for c in FEATURES],
+        ).withColumn("bucket", F.pmod(F.xxhash64("code"), F.lit(buckets)).cast("int"))
+        touched = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        current = spark.read.schema(target_schema).parquet(out_path).filter(F.col("bucket").isin(touched))
+        kept = current.join(changed.select("code"), "code", "left_anti")
+        merged = kept.unionByName(changed.select(*fields, "bucket"))
+        merged.write.mode("overwrite").parquet(staging)
+        (spark.read.parquet(staging).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(out_path))
+
+    make_dirs(spark, out_path)
+    query = (
+        winners.writeStream.outputMode("update")
+        .foreachBatch(merge)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
+    query.awaitTermination()
+    return spark.read.schema(target_schema).parquet(out_path).select(*fields)

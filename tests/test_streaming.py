@@ -59,6 +59,8 @@ def test_upsert_keeps_latest_per_code(spark):
     run = new_run_dir(spark, "test-upsert")
     table.repartition("file_name").write.partitionBy("file_name").parquet(f"{run}/landing")
     got = {r.code: r.arrival_id for r in arrivals.latest_by_code(spark, f"{run}/landing", f"{run}/out", f"{run}/ck").collect()}
+    again = arrivals.latest_by_code(spark, f"{run}/landing", f"{run}/out", f"{run}/ck").collect()
+    assert {r.code: r.arrival_id for r in again} == got and len(again) == len(got)
     best = {}
     for r in table.collect():
         key = r.code.strip()
