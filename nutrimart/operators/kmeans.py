@@ -248,7 +248,7 @@ def score_many(df: DataFrame, models: dict[int, ClusterModel], vector_col: str,
 
 
 def sweep_k(df: DataFrame, ks: Iterable[int] = range(2, 10), vector_col: str = "scaled_features",
-            seed: int = 42, max_iter: int = 20, tol: float = 1e-4, parallelism: int = 8,
+            seed: int = 42, max_iter: int = 20, tol: float = 1e-4, parallelism: int = 4,
             with_rows: bool = False) -> DataFrame:
     """Fit, assign and score k-means for each k: k, silhouette (NULL for one cluster), cost.
 
