@@ -17,7 +17,7 @@ from nutrimart.operators import clean, kmeans, profile, stats, text
 from nutrimart.operators.vectors import Scaler, assemble, fit_scaler, prepare_features
 from nutrimart.operators.vectors import scaler_stddevs as _scaler_stddevs
 from nutrimart.plans import jobs
-from nutrimart.runtime import new_run_dir
+from nutrimart.runtime import new_run_dir, shared_dir
 from nutrimart.schema import FEATURES
 from nutrimart.sources import fact_table, feed
 
@@ -362,6 +362,34 @@ def silhouette_by_category(spark, folder):
     return kmeans.silhouette(spread(rows), "v", "categories_tags", len(FEATURES))
 
 
+def cluster_category_crosstab(spark, folder, k: int = 8):
+    """How k-means clusters of the categorised products line up with their category tags.
+
+    Products with a category and ten finite features are scaled as for the category silhouette,
+    clustered with k-means (seed 42), and counted per (cluster, category): n_rows and the share
+    of the cluster's rows that carry the category.
+    """
+    shared_dir(spark)
+    rows, _ = _categorised(spark, folder)
+    rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = kmeans.fit_kmeans(rows, k, "v", 42)
+        counts = (
+            model.assign(rows, "v")
+            .groupBy("prediction", F.col("categories_tags").alias("category"))
+            .agg(F.count(F.lit(1)).alias("n_rows"))
+        )
+        per_cluster = Window.partitionBy("prediction")
+        return counts.select(
+            F.col("prediction").cast("int").alias("cluster"),
+            "category",
+            F.col("n_rows").cast("bigint").alias("n_rows"),
+            (F.col("n_rows") / F.sum("n_rows").over(per_cluster)).alias("share_of_cluster"),
+        ).checkpoint(eager=True)
+    finally:
+        rows.unpersist()
+
+
 def assign_to_category_centres(spark, folder):
     rows, scaler = _categorised(spark, folder)
     means = rows.groupBy("categories_tags").agg(
