@@ -17,6 +17,7 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
@@ -89,12 +90,24 @@ def fit_kmeans(df: DataFrame, k: int, vector_col: str = "scaled_features", seed:
 
     ``ml_vector_col`` names a column already holding the vectors as MLlib vectors; with it, a
     persisted ``df`` is used as it is and MLlib does not cache a converted copy of its own.
+    The vectors are dense, so MLlib's block solver (rows stacked into matrices, distances by
+    matrix products) is used. That solver fails at its first update when the start finds fewer
+    distinct centres than k; the fit is then redone with the row solver, which handles it.
     """
     if ml_vector_col is None:
         df, ml_vector_col = df.select(as_ml_vector(vector_col).alias("__v")), "__v"
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol=ml_vector_col,
-                distanceMeasure="euclidean")
-    model = km.fit(df)
+
+    def run(solver: str):
+        km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol=ml_vector_col,
+                    distanceMeasure="euclidean", solver=solver)
+        return km.fit(df)
+
+    try:
+        model = run("block")
+    except Py4JJavaError as err:
+        if "ArrayIndexOutOfBounds" not in str(err.java_exception):
+            raise
+        model = run("row")
     return ClusterModel(tuple(tuple(float(x) for x in c) for c in model.clusterCenters()))
 
 
