@@ -214,6 +214,11 @@ def infer_feed_column_types(spark, folder):
     return feed.infer_column_types(table(spark, folder, "product_feed"))
 
 
+def resent_feed_files(spark, folder):
+    """Export files delivered again under another name, with the file they repeat."""
+    return feed.resent_files(table(spark, folder, "product_feed"))
+
+
 def coverage_per_feed_file(spark, folder):
     return feed.coverage_per_file(table(spark, folder, "product_feed"))
 
