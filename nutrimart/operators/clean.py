@@ -185,3 +185,24 @@ def unit_inconsistencies(df: DataFrame, id_cols: Sequence[str] = ("code",),
     return df.select(*[col(i) for i in id_cols], F.explode(found).alias("hit")).select(
         *[col(i) for i in id_cols], "hit.check", "hit.expected", "hit.actual"
     )
+
+
+def row_quality_flags(df: DataFrame, features: Sequence[str] = FEATURES, bounds=PLAUSIBLE_BOUNDS,
+                      tolerance: float = 0.05) -> tuple[Column, Column, Column]:
+    """(complete, plausible, consistent) row flags, each implying the one before.
+
+    complete: the features are all present; plausible: also finite and within their bounds;
+    consistent: also kJ = 4.184 x kcal and salt = 2.5 x sodium within ``tolerance`` (checked
+    where both values are positive).
+    """
+    complete = all_present(df, features)
+    plausible = complete & all_finite(features)
+    for name, lo, hi in bounds:
+        plausible = plausible & (col(name) >= F.lit(lo)) & (col(name) <= F.lit(hi))
+    consistent = plausible
+    for base, other, factor in [("energy_kcal_100g", "energy_100g", 4.184), ("sodium_100g", "salt_100g", 2.5)]:
+        b, o = col(base), col(other)
+        expected = b * F.lit(factor)
+        ok = ~((b > 0) & (o > 0)) | (F.abs(o - expected) <= F.lit(tolerance) * expected)
+        consistent = consistent & ok
+    return complete, plausible, consistent

@@ -146,6 +146,27 @@ def preview_complete_columns(spark, folder):
     return profile.preview(table(spark, folder, "products"), cols, order, 5)
 
 
+def creator_quality(spark, folder):
+    """Per contributor account: rows, and rows that are complete, plausible and unit-consistent.
+
+    quality = n_consistent / n_rows. One grouped aggregation, combined map-side, so the account
+    that supplies a tenth of all rows costs no more than the others.
+    """
+    p = table(spark, folder, "products")
+    complete, plausible, consistent = clean.row_quality_flags(p)
+    counts = p.groupBy("creator").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(complete).alias("n_complete"),
+        F.count_if(plausible).alias("n_plausible"),
+        F.count_if(consistent).alias("n_consistent"),
+    )
+    return counts.select(
+        "creator",
+        *[F.col(c).cast("bigint").alias(c) for c in ["n_rows", "n_complete", "n_plausible", "n_consistent"]],
+        (F.col("n_consistent") / F.col("n_rows")).alias("quality"),
+    )
+
+
 def coverage_per_creator(spark, folder):
     return profile.coverage_by(table(spark, folder, "products"), F.col("creator"), "creator")
 
