@@ -370,6 +370,19 @@ def kmeans_restart_stability(spark, folder, k: int = 3, seeds=(1, 2, 3, 4, 5, 42
 # ---- silhouettes and category centres -------------------------------------------------------
 
 
+def mart_drift_report(spark, folder):
+    """How loading the delivered export files would move the mart's filled features.
+
+    Old: the fact table's rows; new: those plus the feed lines that pass the load rules. Per
+    feature: rows, mean and sample stddev on both sides and the mean's shift in old stddevs.
+    """
+    facts = _facts(spark, folder)
+    loaded = feed.loadable_rows(feed.classify_lines(feed.feed_lines(table(spark, folder, "product_feed"))))
+    old = clean.fill_missing(facts, FEATURES, 0)
+    new = clean.fill_missing(facts.unionByName(loaded), FEATURES, 0)
+    return stats.drift(old, new)
+
+
 def silhouette_score(spark, folder):
     e = table(spark, folder, "embeddings").filter(F.col("embedding").isNotNull())
     vec = F.transform("embedding", lambda x: x.cast("double"))
