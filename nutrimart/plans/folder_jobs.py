@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from nutrimart.functions.columns import col
 from nutrimart.functions.partitions import spread
 from nutrimart.operators import clean, kmeans, profile, stats, text
-from nutrimart.operators.vectors import Scaler, assemble, fit_scaler, prepare_features
+from nutrimart.operators.vectors import Scaler, as_ml_vector, assemble, fit_scaler, prepare_features
 from nutrimart.operators.vectors import scaler_stddevs as _scaler_stddevs
 from nutrimart.plans import jobs
 from nutrimart.runtime import new_run_dir, shared_dir
@@ -336,32 +336,49 @@ def kmeans_restart_stability(spark, folder, k: int = 3, seeds=(1, 2, 3, 4, 5, 42
 
     Per seed: cost, silhouette, centre_shift (largest distance from a centre to the nearest
     seed-42 centre) and agreement (share of rows whose cluster maps to the same seed-42 cluster
-    under the majority matching of clusters).
+    under the majority matching of clusters). The fits run concurrently; all of them are scored
+    in the same two passes, and one more pass counts rows per (cluster, seed-42 cluster).
     """
-    mart = _mart_in_memory(spark, folder).select("scaled_features").persist(StorageLevel.MEMORY_AND_DISK)
+    from concurrent.futures import ThreadPoolExecutor
+
+    seeds = list(dict.fromkeys(list(seeds) + [42]))
+    mart = spread(_mart_in_memory(spark, folder).select("scaled_features"))
+    mart = mart.select("scaled_features", as_ml_vector("scaled_features").alias("__ml")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     try:
-        base = kmeans.fit_kmeans(mart, k, "scaled_features", 42)
-        base_assigned = base.assign(mart, "scaled_features", "base", "base_d")
-        rows = []
-        for seed in seeds:
-            model = base if seed == 42 else kmeans.fit_kmeans(mart, k, "scaled_features", seed)
-            both = model.assign(base_assigned, "scaled_features").persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                score = kmeans.silhouette(both, "scaled_features", "prediction", len(FEATURES)).first()
-                cost = both.agg(F.sum("distance_sq")).first()[0]
-                pairs = both.groupBy("prediction", "base").count().collect()
-            finally:
-                both.unpersist()
-            best: dict[int, int] = {}
-            for r in pairs:
-                best[r["prediction"]] = max(best.get(r["prediction"], 0), r["count"])
-            total = sum(r["count"] for r in pairs)
-            shift = max(
-                min(sum((a - b) ** 2 for a, b in zip(c, bc)) ** 0.5 for bc in base.centres) for c in model.centres
-            )
-            rows.append((seed, k, float(cost), float(score["silhouette"]), float(shift), sum(best.values()) / total))
+        def fit(seed):
+            return kmeans.fit_kmeans(mart, k, "scaled_features", seed, ml_vector_col="__ml")
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            models = dict(zip(range(len(seeds)), pool.map(fit, seeds)))
+        vectors = mart.select("scaled_features")
+        scores = {r[0]: r for r in kmeans.score_many(vectors, models, "scaled_features", len(FEATURES))}
+        base_index = seeds.index(42)
+        labelled = vectors
+        for i, model in models.items():
+            labelled = model.assign(labelled, "scaled_features", f"p{i}", f"d{i}")
+        pairs = F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"p{i}").alias("c")) for i in models])
+        counts = (
+            labelled.select(F.col(f"p{base_index}").alias("base"), F.inline(pairs))
+            .groupBy("i", "c", "base").count().collect()
+        )
     finally:
         mart.unpersist()
+    base = models[base_index]
+    rows = []
+    for i, seed in enumerate(seeds):
+        best: dict[int, int] = {}
+        total = 0
+        for r in counts:
+            if r["i"] == i:
+                best[r["c"]] = max(best.get(r["c"], 0), r["count"])
+                total += r["count"]
+        shift = max(
+            min(sum((a - b) ** 2 for a, b in zip(c, bc)) ** 0.5 for bc in base.centres) for c in models[i].centres
+        )
+        _, sil, cost, _ = scores[i]
+        rows.append((seed, k, float(cost), sil, float(shift), sum(best.values()) / total))
     return spark.createDataFrame(
         rows, "seed int, k int, cost double, silhouette double, centre_shift double, agreement double"
     )
