@@ -89,3 +89,17 @@ def test_implausible_values(spark):
     assert ("fat_100g", float("inf")) in hits
     assert not any(c == "completeness" for c, _ in hits)
     assert not any(c == "sugars_100g" for c, _ in hits)
+
+
+def test_row_quality_flags(spark):
+    from pyspark.sql import functions as F
+
+    good = _products(spark, [("a", 1, 1, 1.0)])
+    good = good.withColumn("energy_kcal_100g", F.lit(100.0)).withColumn("energy_100g", F.lit(418.4))
+    good = good.withColumn("sodium_100g", F.lit(0.4)).withColumn("salt_100g", F.lit(1.0))
+    bad_units = good.withColumn("energy_100g", F.lit(100.0))
+    implausible = good.withColumn("fat_100g", F.lit(150.0))
+    gap = good.withColumn("sugars_100g", F.lit(None).cast("double"))
+    rows = good.unionByName(bad_units).unionByName(implausible).unionByName(gap)
+    flags = [tuple(r) for r in rows.select(*clean.row_quality_flags(rows)).collect()]
+    assert flags == [(True, True, True), (True, True, False), (True, False, False), (False, False, False)]
