@@ -57,10 +57,10 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, seg
     asked = queries.select("id", "code").where("id is not null and code is not null").distinct()
     open_codes, found, finished = asked.select(F.col("code").alias("asked")).distinct().checkpoint(), None, None
     for radius in range(width + 1):
-        flips = F.explode(F.array(*[F.lit(sum(1 << b for b in bits)).cast("long") for bits in combinations(range(width), radius)]))
+        flips = ",".join(str(sum(1 << b for b in bits)) for bits in combinations(range(width), radius))
         looked_up = (
             open_codes.select("asked", F.posexplode(_segments(F.col("asked"), segments)).alias("segment", "_value"))
-            .select("asked", "segment", "_value", flips.alias("_flip"))
+            .select("asked", "segment", "_value", F.explode(F.split(F.lit(flips), ",").cast("array<bigint>")).alias("_flip"))
             .select("asked", "segment", F.col("_value").bitwiseXOR(F.col("_flip")).alias("value"))
         )
         met = looked_up.join(index, ["segment", "value"]).select("asked", F.bit_count(F.col("asked").bitwiseXOR(F.col("code"))).alias("distance"), "ids")
