@@ -214,7 +214,8 @@ def made_up_page(random: Random) -> str:
         return "".join(p for p in parts if random.random() < 0.5)
 
     advert = lambda: part(["div", "div", "aside", "p"], _ADVERT, random.choice([words(2, 25), f"<p>{words(2, 25)}</p>", f"<a href=x>{words(2, 9)}</a>"]))
-    inner = [f"<p>{random.choice(['', '<b>'])}{words(1, 120)}</p>" for _ in range(random.randint(1, 25))]
+    parts, longest = random.choice([(2, 6), (25, 120), (25, 120), (25, 120)])
+    inner = [f"<p>{random.choice(['', '<b>'])}{words(1, longest)}</p>" for _ in range(random.randint(1, parts))]
     extras = [f"<h2>{words(1, 6)}</h2>", f"<ul>{''.join(f'<li>{words(2, 20)}</li>' for _ in range(4))}</ul>", f"<blockquote><p>{words(5, 40)}</p></blockquote>", f"<table><tr><td>{words(1, 4)}</td><td>{words(1, 4)}</td></tr></table>"]
     for extra in [*extras, advert(), part(["div"], _ASIDE, links(2, 5))]:
         if random.random() < 0.25:

@@ -43,7 +43,7 @@ class LanguageModel:
         """Bits of each text under each language; an empty text has none."""
         total = np.zeros((len(offsets) - 1, len(self.languages)))
         filled = np.flatnonzero(np.diff(offsets))
-        if len(filled):
+        if len(filled) and self.languages:
             contexts = _contexts(self.symbol_of[data], offsets[:-1][filled], self.order, SYMBOLS, self.blank)
             total[filled] = np.add.reduceat(self.bits[contexts], offsets[:-1][filled], axis=0, dtype=np.float64)
         return total

@@ -114,39 +114,43 @@ def mix(docs: DataFrame, size: Column, weights: Sequence[int] = WEIGHTS, max_cop
         source_targets(sizes, weights, max_copies)
         .withColumn("copies", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int"))
         .withColumn("open", F.col("target") - F.col("copies") * F.col("source_size"))
-        .withColumn("cuts", F.expr("cast(array() as array<struct<below: bigint, most: double, first: boolean>>)"))
         .checkpoint()
     )
-    # Later thresholds count tickets from the other end, where documents are not taken yet.
-    last = (1 << TICKET_BITS) - 1
-    copies = F.expr(
-        f"aggregate(cuts, copies, (n, cut) -> n + if(n < {max_copies} and size <= cut.most"
-        f" and if(cut.first, ticket, {last} - ticket) < cut.below, 1, 0))"
-    )
     for turn in range(THRESHOLDS):
         short = plan.where((F.col("open") > tolerance * F.col("target")) & (F.col("open") >= 1))
-        needs = short.select(F.col("source").alias("_source"), "open", "cuts", "copies")
+        needs = short.drop("source_size", "target").withColumnRenamed("source", "_source")
         most = F.lit(float("inf")) if turn == 0 else F.col("open")
         fitting = (
-            rows.join(needs, F.col("source").eqNullSafe(F.col("_source")))
-            .where((F.col("size") > 0) & (F.col("size") <= most) & (copies < max_copies))
-            .select("source", "size", (F.col("ticket") if turn == 0 else last - F.col("ticket")).alias("ticket"))
+            _with_cuts(rows.join(needs, F.col("source").eqNullSafe(F.col("_source"))), turn, max_copies)
+            .where((F.col("size") > 0) & (F.col("size") <= most) & (F.col("copies") < max_copies))
+            .select("source", "size", _ticket(turn).alias("ticket"))
         )
         if fitting.isEmpty():
             break
         cuts = _threshold(fitting, short.select("source", "open")).select(F.col("source").alias("_source"), "below", F.col("open").alias("_open"))
-        cut = F.struct("below", most.alias("most"), F.lit(turn == 0).alias("first"))
         plan = (
             plan.join(cuts, F.col("source").eqNullSafe(F.col("_source")), "left")
-            .withColumn("cuts", F.when(F.col("below").isNull(), F.col("cuts")).otherwise(F.concat("cuts", F.array(cut))))
+            .withColumn(f"below_{turn}", F.coalesce("below", F.lit(0)))
+            .withColumn(f"most_{turn}", most)
             .withColumn("open", F.coalesce("_open", "open"))
             .drop("_source", "below", "_open").checkpoint()
         )
-    plan = plan.select(F.col("source").alias("_source"), "source_size", "target", "copies", "cuts")
-    return rows.join(plan, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "doc_id", "source", "size", "source_size", "target",
-        copies.alias("copies"),
-    )
+    turns = sum(name.startswith("below_") for name in plan.columns)
+    joined = rows.join(plan.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+    return _with_cuts(joined, turns, max_copies).select("doc_id", "source", "size", "source_size", "target", "copies")
+
+
+def _ticket(turn: int) -> Column:
+    """Later thresholds count tickets from the other end, where documents are not taken yet."""
+    return F.col("ticket") if turn == 0 else F.lit((1 << TICKET_BITS) - 1) - F.col("ticket")
+
+
+def _with_cuts(rows: DataFrame, turns: int, max_copies: int) -> DataFrame:
+    """Add a copy for each of the first ``turns`` thresholds that a document is within."""
+    for turn in range(turns):
+        within = (F.col("copies") < max_copies) & (F.col("size") <= F.col(f"most_{turn}")) & (_ticket(turn) < F.col(f"below_{turn}"))
+        rows = rows.withColumn("copies", F.col("copies") + within.cast("int"))
+    return rows
 
 
 def mix_by_words(docs: DataFrame) -> DataFrame:
