@@ -95,7 +95,8 @@ def split_fields(line: Column, sep: str = "\t") -> Column:
     Quotes are kept here and removed by ``unquote``. A line of n separators gives n + 1 fields.
     """
     s = "\\t" if sep == "\t" else "\\" + sep
-    pattern = f'(?:^|(?<={s}))("(?:[^"]|"")*"(?={s}|$)|[^{s}]*)'
+    # Possessive repetition keeps the matcher from recursing once per character of a quoted field.
+    pattern = f'(?:^|(?<={s}))("[^"]*+(?:""[^"]*+)*+"(?={s}|$)|[^{s}]*)'
     return F.regexp_extract_all(line, F.lit(pattern), 1)
 
 

@@ -3,12 +3,12 @@
 Fitting uses MLlib's distributed k-means (k-means|| start, Lloyd iterations). Assignment and
 scoring are plain column arithmetic over the array column: the centres (k x d numbers) and the
 per-cluster sums (clusters x d numbers) are the only values that reach the driver, and they are
-written into the projection as literals, so both run inside whole-stage code generation with no
-join and no pairwise comparison of rows.
+sent to the tasks, so both run without a join and without a pairwise comparison of rows.
 
-The silhouette uses squared distances, for which the mean distance from a point x to the n points
-y of a cluster is |x|^2 - 2 x.S/n + Q/n, with S the cluster's vector sum and Q its sum of squared
-norms; for the point's own cluster the sum over the other n - 1 points is divided by n - 1.
+The silhouette uses squared distances, for which the mean distance from a point x to the points of a
+cluster is |x - m|^2 + V, with m the cluster's mean and V the sum of its variances; for the point's own
+cluster the sum over the other n - 1 points is divided by n - 1. No large sums are subtracted, so points
+far from the origin and points that coincide are scored right.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
@@ -26,7 +28,10 @@ from pyspark.sql import functions as F
 from nutrimart.functions.partitions import spread
 from nutrimart.operators.vectors import as_ml_vector
 
-MAX_LITERAL_CELLS = 2_000_000
+#: Row x cluster x dimension cells that a task compares at once.
+CELLS_AT_ONCE = 2_000_000
+#: Squared distances below this share of a point's own squared length are rounding, not distance.
+ROUNDING = 1e-24
 
 
 def _num(x: float) -> str:
@@ -41,11 +46,6 @@ def _ref(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _dot_sql(vec: str, w: Sequence[float]) -> str:
-    v = _ref(vec)
-    return "(" + " + ".join(f"{v}[{j}] * {_num(x)}" for j, x in enumerate(w)) + ")"
-
-
 def _sq_norm_sql(vec: str, d: int) -> str:
     v = _ref(vec)
     return "(" + " + ".join(f"{v}[{j}] * {v}[{j}]" for j in range(d)) + ")"
@@ -88,8 +88,8 @@ def fit_kmeans(df: DataFrame, k: int, vector_col: str = "scaled_features", seed:
                max_iter: int = 20, tol: float = 1e-4, ml_vector_col: str | None = None) -> ClusterModel:
     """Fit k-means (Euclidean) on an array<double> column; fewer than k distinct points give fewer centres.
 
-    ``ml_vector_col`` names a column already holding the vectors as MLlib vectors; with it, a
-    persisted ``df`` is used as it is and MLlib does not cache a converted copy of its own.
+    ``ml_vector_col`` names a column already holding the vectors as MLlib vectors. MLlib keeps the
+    rows of a fit in memory, as blocks, for as long as it runs.
     The vectors are dense, so MLlib's block solver (rows stacked into matrices, distances by
     matrix products) is used. That solver fails at its first update when the start finds fewer
     distinct centres than k; the fit is then redone with the row solver, which handles it.
@@ -112,23 +112,18 @@ def fit_kmeans(df: DataFrame, k: int, vector_col: str = "scaled_features", seed:
 
 
 def cluster_stats(df: DataFrame, vector_col: str, cluster_col: str, d: int) -> list:
-    """Per cluster: label, row count, vector sum and sum of squared norms (collected; clusters x d values)."""
+    """Per cluster: label, row count, sum of variances and mean vector (collected; clusters x d values)."""
     v = F.col(vector_col)
-    rows = (
-        df.groupBy(F.col(cluster_col).alias("label"))
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.expr(_sq_norm_sql(vector_col, d))).alias("q"),
-            *[F.sum(v[j]).alias(f"s{j}") for j in range(d)],
-        )
-        .collect()
-    )
-    if len(rows) * d > MAX_LITERAL_CELLS:
-        raise ValueError(f"{len(rows)} clusters of {d} dimensions are too many to score")
-    return sorted(
-        ((r["label"], int(r["n"]), float(r["q"]), [float(r[f"s{j}"]) for j in range(d)]) for r in rows),
-        key=lambda t: (t[0] is None, t[0]),
-    )
+    rows = df.groupBy(F.col(cluster_col).alias("label")).agg(F.count(F.lit(1)).alias("n"), *_moments(v, d)).collect()
+    return sorted(((r["label"], *_stats(r, d)) for r in rows), key=lambda t: (t[0] is None, t[0]))
+
+
+def _moments(v: Column, d: int) -> list[Column]:
+    return [f(v[j]).alias(f"{name}{j}") for j in range(d) for name, f in (("m", F.avg), ("v", F.var_pop))]
+
+
+def _stats(row, d: int) -> tuple[int, float, list[float]]:
+    return int(row["n"]), sum(float(row[f"v{j}"]) for j in range(d)), [float(row[f"m{j}"]) for j in range(d)]
 
 
 def silhouette(df: DataFrame, vector_col: str, cluster_col: str, d: int | None = None) -> DataFrame:
@@ -149,31 +144,67 @@ def silhouette(df: DataFrame, vector_col: str, cluster_col: str, d: int | None =
 
 
 def _score(df: DataFrame, vector_col: str, cluster_col: str, d: int, stats: list) -> DataFrame:
-    """Mean per-row silhouette s = (b - a) / max(a, b) given ``cluster_stats``, in staged projections."""
-    label = F.col(cluster_col)
-    means = [
-        F.expr(f"`__x2` - {_num(2.0 / n)} * {_dot_sql(vector_col, s)} + {_num(q / n)}")
-        for _, n, q, s in stats
-    ]
-    own = F.coalesce(*[F.when(label.eqNullSafe(F.lit(lab)), F.col(f"__m{i}")) for i, (lab, _, _, _) in enumerate(stats)])
-    own_n = F.coalesce(*[F.when(label.eqNullSafe(F.lit(lab)), F.lit(n)) for lab, n, _, _ in stats])
-    staged = df.select(F.col(vector_col).alias(vector_col), label.alias(cluster_col),
-                       F.expr(_sq_norm_sql(vector_col, d)).alias("__x2"))
-    staged = staged.select("*", *[m.alias(f"__m{i}") for i, m in enumerate(means)])
-    staged = staged.select("*", own.alias("__own"), own_n.alias("__own_n"))
-    n = F.col("__own_n")
-    a = F.when(n > 1, F.col("__own") * n / (n - F.lit(1)))
-    b = F.least(*[F.when(~label.eqNullSafe(F.lit(lab)), F.col(f"__m{i}")) for i, (lab, _, _, _) in enumerate(stats)])
-    staged = staged.select(n.alias("__n"), a.alias("__a"), b.alias("__b"))
-    top = F.greatest("__a", "__b")
-    s = F.when((F.col("__n") <= 1) | (top == 0), F.lit(0.0)).otherwise((F.col("__b") - F.col("__a")) / top)
-    return staged.agg(
+    """Mean per-row silhouette s = (b - a) / max(a, b) given ``cluster_stats``.
+
+    The statistics travel to the tasks as data, so the plan is the same for any number of clusters.
+    """
+    place = {label: i for i, (label, *_) in enumerate(stats)}
+    sizes, spread_sum, means = (np.array([t[i] for t in stats], float) for i in (1, 2, 3))
+    shared = df.sparkSession.sparkContext.broadcast((place, sizes, spread_sum, means))
+    rounding, cells = ROUNDING, CELLS_AT_ONCE
+
+    def run(batches):
+        place, sizes, spread_sum, means = shared.value
+        step = max(1, cells // means.size)
+        for batch in batches:
+            scores = np.zeros(len(batch))
+            for at in range(0, len(batch), step):
+                part = batch.slice(at, step)
+                points = np.array(part.column(0).to_pylist(), float).reshape(len(part), -1)
+                own = np.array([place[label] for label in part.column(1).to_pylist()], int)
+                rows = np.arange(len(part))
+                mean = ((points[:, None, :] - means) ** 2).sum(axis=2) + spread_sum
+                inside = mean[rows, own] * sizes[own] / np.maximum(sizes[own] - 1, 1)
+                mean[rows, own] = np.inf
+                outside = mean.min(axis=1)
+                top = np.maximum(inside, outside)
+                zero = (sizes[own] <= 1) | (top <= rounding * (points**2).sum(axis=1))
+                scores[at : at + step] = np.where(zero, 0.0, (outside - inside) / np.where(zero, 1.0, top))
+            yield pa.RecordBatch.from_arrays([pa.array(scores)], ["s"])
+
+    scored = df.select(F.col(vector_col).cast("array<double>"), F.col(cluster_col)).mapInArrow(run, "s double")
+    return scored.agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.lit(len(stats)).cast("bigint").alias("n_clusters"),
-        F.avg(s).alias("silhouette"),
+        F.avg("s").alias("silhouette"),
     )
 
 
+def nearest_named(df: DataFrame, centres: dict[str, list[float]], name: str, vector_col: str = "scaled_features") -> DataFrame:
+    """Replace the vector column by the name of the nearest centre and distance_sq, the squared distance to it.
+
+    Ties go to the first name in ``centres``. The centres travel as data, so any number will do.
+    """
+    shared = df.sparkSession.sparkContext.broadcast((list(centres), np.array(list(centres.values()), float)))
+    others, cells = [c for c in df.columns if c != vector_col], CELLS_AT_ONCE
+
+    def run(batches):
+        names, points = shared.value
+        step = max(1, cells // max(1, points.size))
+        for batch in batches:
+            found, distances = [], []
+            for at in range(0, len(batch), step):
+                rows = np.array(batch.column(len(others)).slice(at, step).to_pylist(), float).reshape(-1, points.shape[1])
+                apart = ((rows[:, None, :] - points) ** 2).sum(axis=2)
+                best = apart.argmin(axis=1)
+                found += [names[i] for i in best]
+                distances += apart[np.arange(len(rows)), best].tolist()
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.string()), pa.array(distances, pa.float64())], [*others, name, "distance_sq"])
+
+    source = df.select(*others, F.col(vector_col).cast("array<double>"))
+    return source.mapInArrow(run, source.select(*others, F.lit("").alias(name), F.lit(0.0).alias("distance_sq")).schema)
+
+
 def fit_many(df: DataFrame, ks: Sequence[int], vector_col: str = "scaled_features", seed: int = 42,
              max_iter: int = 20, tol: float = 1e-4, parallelism: int = 4,
              ml_vector_col: str | None = None) -> dict[int, ClusterModel]:
@@ -220,21 +251,20 @@ def score_many(df: DataFrame, models: dict[int, ClusterModel], vector_col: str,
         .groupBy("k", "c")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.sum(F.expr(_sq_norm_sql("v", d))).alias("q"),
-            *[F.sum(F.col("v")[j]).alias(f"s{j}") for j in range(d)],
+            *_moments(F.col("v"), d),
         )
         .collect()
     )
     stats: dict[int, list] = {k: [] for k in ks}
     for r in sorted(per_cluster, key=lambda r: (r["k"], r["c"])):
-        stats[r["k"]].append((r["c"], int(r["n"]), float(r["q"]), [float(r[f"s{j}"]) for j in range(d)]))
+        stats[r["k"]].append((r["c"], *_stats(r, d)))
     scorable = [k for k in ks if len(stats[k]) >= 2]
 
     with_norm = assigned.select("*", F.expr(_sq_norm_sql("v", d)).alias("__x2"))
     means = []
     for k in scorable:
-        for c, n, q, s in stats[k]:
-            means.append(F.expr(f"`__x2` - {_num(2.0 / n)} * {_dot_sql('v', s)} + {_num(q / n)}").alias(f"__m_{k}_{c}"))
+        for c, _, variance, mean in stats[k]:
+            means.append(F.expr(f"{_sq_dist_sql('v', mean)} + {_num(variance)}").alias(f"__m_{k}_{c}"))
     with_means = with_norm.select("*", *means)
     ab = []
     for k in scorable:
@@ -246,11 +276,11 @@ def score_many(df: DataFrame, models: dict[int, ClusterModel], vector_col: str,
         a_sql = f"CASE WHEN ({own_n}) > 1 THEN ({own}) * ({own_n}) / (({own_n}) - 1.0D) END"
         ab += [F.expr(a_sql).alias(f"__a{k}"),
                F.expr(own_n).alias(f"__n{k}"), F.expr(b).alias(f"__b{k}")]
-    with_ab = with_means.select(*[f"__d{k}" for k in ks], *ab)
+    with_ab = with_means.select("__x2", *[f"__d{k}" for k in ks], *ab)
     aggs = [F.sum(f"__d{k}").alias(f"cost{k}") for k in ks]
     for k in scorable:
         a, b, n = f"`__a{k}`", f"`__b{k}`", f"`__n{k}`"
-        s = f"CASE WHEN {n} <= 1 OR greatest({a}, {b}) = 0 THEN 0.0D ELSE ({b} - {a}) / greatest({a}, {b}) END"
+        s = f"CASE WHEN {n} <= 1 OR greatest({a}, {b}) <= {ROUNDING!r}D * __x2 THEN 0.0D ELSE ({b} - {a}) / greatest({a}, {b}) END"
         aggs.append(F.expr(f"avg({s})").alias(f"sil{k}"))
     row = with_ab.agg(*aggs).first()
     n_rows = sum(n for _, n, _, _ in stats[ks[0]]) if ks else 0

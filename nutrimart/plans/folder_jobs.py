@@ -293,9 +293,9 @@ def kmeans_fit_centres(spark, folder, k: int = 3):
     sizes = model.assign(mart, "scaled_features").groupBy("prediction").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows")
     )
-    centres = F.array(*[F.array(*[F.lit(x) for x in c]) for c in model.centres])
-    return sizes.select(
-        F.col("prediction").alias("cluster"), F.element_at(centres, F.col("prediction") + 1).alias("centre"), "n_rows"
+    centres = spark.createDataFrame([(i, list(c)) for i, c in enumerate(model.centres)], "cluster int, centre array<double>")
+    return centres.join(sizes, F.col("cluster") == F.col("prediction"), "left").select(
+        "cluster", "centre", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")
     )
 
 
@@ -452,12 +452,9 @@ def assign_to_category_centres(spark, folder):
         *[F.avg(F.col("v")[j]).alias(f"m{j}") for j in range(len(FEATURES))]
     ).collect()
     means = sorted(means, key=lambda r: r["categories_tags"])
-    model = kmeans.ClusterModel(tuple(tuple(float(r[f"m{j}"]) for j in range(len(FEATURES))) for r in means))
-    names = F.array(*[F.lit(r["categories_tags"]) for r in means])
+    centres = {r["categories_tags"]: [float(r[f"m{j}"]) for j in range(len(FEATURES))] for r in means}
     arrivals = _arrival_vectors(table(spark, folder, "feature_arrivals"), scaler)
-    return model.assign(arrivals, "scaled_features").select(
-        "arrival_id", "file_name", F.element_at(names, F.col("prediction") + 1).alias("category"), "distance_sq"
-    )
+    return kmeans.nearest_named(arrivals.select("arrival_id", "file_name", "scaled_features"), centres, "category")
 
 
 def kmeans_sweep_products(spark, folder):

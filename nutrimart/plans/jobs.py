@@ -23,9 +23,9 @@ from nutrimart.sources.mart import read_mart, write_mart
 
 
 def clean_export_rows(products: DataFrame) -> DataFrame:
-    """Export rows ready for the fact table: ten features, complete, finite, as 32-bit floats."""
-    rows = drop_incomplete(project(products, FEATURES), FEATURES).filter(all_finite(FEATURES))
-    return cast_features(rows, FEATURES, "float")
+    """Export rows ready for the fact table: ten features, complete, finite as 32-bit floats."""
+    rows = cast_features(drop_incomplete(project(products, FEATURES), FEATURES), FEATURES, "float")
+    return rows.filter(all_finite(FEATURES))
 
 
 def ingest_product_export(products: DataFrame, fact_path: str) -> DataFrame:

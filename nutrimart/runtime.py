@@ -52,16 +52,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def make_dirs(spark: SparkSession, path: str) -> None:
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it is absent."""
     fs, p = _fs(spark, path)
-    fs.mkdirs(p)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a marker or pointer), replacing it if present."""
+def make_dirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
+    fs.mkdirs(p)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nutrimart.functions.columns import col
-from nutrimart.runtime import make_dirs, new_load_id, path_exists
+from nutrimart.runtime import new_load_id, path_exists
 from nutrimart.schema import FACT_SCHEMA
 
 LOAD_COLUMN = "load_id"
@@ -27,14 +27,15 @@ def _stored_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(LOAD_COLUMN, T.StringType(), True)])
 
 
-def ensure_fact_table(spark: SparkSession, path: str) -> bool:
+def ensure_fact_table(spark: SparkSession, path: str, schema: T.StructType = FACT_SCHEMA) -> bool:
     """Create an empty fact table at ``path`` if nothing is there; return whether it was created.
 
-    An existing table and its rows are left untouched.
+    A first load without rows gives the table its columns, so that any reader can open it. An
+    existing table and its rows are left untouched.
     """
     if path_exists(spark, path):
         return False
-    make_dirs(spark, path)
+    spark.createDataFrame([], schema).write.parquet(f"{path}/{LOAD_COLUMN}=created")
     return True
 
 
@@ -70,7 +71,7 @@ def append_rows(df: DataFrame, path: str, load_id: str | None = None, rows_per_f
     ``replace`` rewrites the load's own folder instead (for replays of the same load id).
     """
     spark = df.sparkSession
-    ensure_fact_table(spark, path)
+    ensure_fact_table(spark, path, schema)
     load_id = load_id or new_load_id()
     writer = _conform(df, schema).withColumn(LOAD_COLUMN, F.lit(load_id)).write.partitionBy(LOAD_COLUMN)
     if rows_per_file:

@@ -1,7 +1,8 @@
 """The Parquet feature mart: published by replacement, read only once complete.
 
-A mart write replaces the folder's contents; the committer writes the ``_SUCCESS`` marker last,
-so a reader that finds no marker knows the write is missing or still running and refuses it.
+Every write goes to a version folder of its own inside the mart's folder, and its ``_SUCCESS`` marker
+comes last. Readers take the newest version that has one, so they see the old mart until the new one
+is whole, also if a write fails. Older versions stay until whoever runs the jobs removes them.
 """
 
 from __future__ import annotations
@@ -9,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutrimart.runtime import path_exists
+from nutrimart.runtime import list_names, new_load_id, path_exists
 
 MARKER = "_SUCCESS"
+VERSION = "version-"
 
 
 class IncompleteMartError(RuntimeError):
@@ -20,14 +22,18 @@ class IncompleteMartError(RuntimeError):
 
 def write_mart(df: DataFrame, path: str) -> None:
     """Replace the mart at ``path`` with ``df`` (never an append)."""
-    df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    version = f"{path.rstrip('/')}/{VERSION}{new_load_id()}"
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(version)
 
 
 def read_mart(spark: SparkSession, path: str) -> DataFrame:
-    """Read a published mart; a folder without its completion marker is an error."""
-    if not path_exists(spark, f"{path.rstrip('/')}/{MARKER}"):
-        raise IncompleteMartError(f"no completed mart at {path}")
-    return spark.read.parquet(path)
+    """Read the newest complete version of a mart, or a plain Parquet folder; without a marker it is an error."""
+    root = path.rstrip("/")
+    versions = sorted((name for name in list_names(spark, root) if name.startswith(VERSION)), reverse=True)
+    for folder in [*(f"{root}/{name}" for name in versions), root]:
+        if path_exists(spark, f"{folder}/{MARKER}"):
+            return spark.read.parquet(folder)
+    raise IncompleteMartError(f"no completed mart at {path}")
 
 
 def mart_vectors_as_arrays(df: DataFrame) -> DataFrame:

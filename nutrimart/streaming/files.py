@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,11 +28,13 @@ def stream_ingest_feed(spark: SparkSession, landing: str, fact_path: str, work_d
 
     Each landed Parquet file holds the lines of delivered export files (feed_file, line_no, line),
     whole files only, so a micro-batch always sees each file with its header. Every micro-batch
-    is loaded by the batch ingest rules under the load id ``<label>-<batch id>``; a replay after a
-    failure replaces that load rather than adding it twice. Rejected lines and per-file counts go
+    is loaded by the batch ingest rules under the load id ``<label>-<stream>-<batch id>``, where the
+    stream is known by its checkpoint folder: a replay after a failure replaces that load rather than
+    adding it twice, and several streams can share a fact table. Rejected lines and per-file counts go
     to ``work_dir/rejects/batch=<id>`` and ``work_dir/audit/batch=<id>``.
     Returns every row this stream has appended.
     """
+    prefix = f"{label}-{sha256(checkpoint.rstrip('/').encode()).hexdigest()[:12]}-"
     stream = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -39,7 +43,7 @@ def stream_ingest_feed(spark: SparkSession, landing: str, fact_path: str, work_d
             fact_path,
             f"{work_dir}/rejects/batch={batch_id}",
             f"{work_dir}/audit/batch={batch_id}",
-            load_id=f"{label}-{batch_id:09d}",
+            load_id=f"{prefix}{batch_id:09d}",
             replace=True,
         )
 
@@ -47,7 +51,7 @@ def stream_ingest_feed(spark: SparkSession, landing: str, fact_path: str, work_d
     stored = spark.read.schema(
         T.StructType(list(fact_table.FACT_SCHEMA.fields) + [T.StructField(fact_table.LOAD_COLUMN, T.StringType())])
     ).parquet(fact_path)
-    return stored.filter(F.col(fact_table.LOAD_COLUMN).startswith(f"{label}-")).select(
+    return stored.filter(F.col(fact_table.LOAD_COLUMN).startswith(prefix)).select(
         *[f.name for f in fact_table.FACT_SCHEMA.fields]
     )
 

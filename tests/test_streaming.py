@@ -30,14 +30,14 @@ def test_dedup_keeps_first_delivery_and_restart_adds_nothing(spark):
 def test_stream_word_count_equals_batch(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
-    (landing / "a.txt").write_text("Dog Cat  Dog\nCat\r\n")
-    (landing / "b.txt").write_text("\nDog")
+    (landing / "a.txt").write_text("figs  kale figs figs\r\n")
+    (landing / "b.txt").write_text("\nleek kale")
     run = new_run_dir(spark, "test-words")
     got = {r.word: r["count"] for r in files.stream_word_count(spark, str(landing), f"{run}/out", f"{run}/ck").collect()}
-    assert got == {"Dog": 3, "Cat": 2, "": 2}
-    (landing / "c.txt").write_text("Cat")
+    assert got == {"figs": 3, "kale": 2, "leek": 1, "": 2}
+    (landing / "c.txt").write_text("leek")
     got = {r.word: r["count"] for r in files.stream_word_count(spark, str(landing), f"{run}/out", f"{run}/ck").collect()}
-    assert got["Cat"] == 3 and got["Dog"] == 3
+    assert got["leek"] == 2 and got["figs"] == 3
 
 
 def test_feed_stream_equals_batch_and_survives_restart(spark):

@@ -86,3 +86,22 @@ def test_predictions_flatten_vectors(spark):
     mart_rows = {tuple(r[c] for c in FEATURES): r.scaled_features for r in built.collect()}
     for r in rows:
         assert [r[f"scaled_{j}"] for j in range(10)] == mart_rows[tuple(r[c] for c in FEATURES)]
+
+
+def test_new_fact_table_has_its_columns_and_takes_no_infinity(spark):
+    path = f"{new_run_dir(spark, 'test-created')}/facts"
+    assert fact_table.ensure_fact_table(spark, path) and not fact_table.ensure_fact_table(spark, path)
+    created = spark.read.parquet(path)
+    assert created.columns[: len(FEATURES)] == list(FEATURES) and created.count() == 0
+    rows = spark.createDataFrame([tuple([1.0] * 10), tuple([1e39] + [1.0] * 9)], ", ".join(f"{c} double" for c in FEATURES))
+    assert jobs.ingest_product_export(rows, path).count() == 1
+
+
+def test_failed_mart_write_leaves_the_old_mart(spark):
+    path = f"{new_run_dir(spark, 'test-mart-failure')}/mart"
+    mart.write_mart(spark.range(3), path)
+    with pytest.raises(Exception):
+        mart.write_mart(spark.range(5).selectExpr("if(id = 4, raise_error('stop'), id) as id"), path)
+    assert mart.read_mart(spark, path).count() == 3
+    mart.write_mart(spark.range(5), path)
+    assert mart.read_mart(spark, path).count() == 5

@@ -22,9 +22,9 @@ def test_tokenize_keeps_empty_tokens_and_tabs(spark):
 
 def test_word_count_law_and_exact_comparison(spark):
     composed, decomposed = "café", unicodedata.normalize("NFD", "café")
-    values = ["Dog Cat Dog", "Rabbit Dog Cat", f"{composed} {decomposed}  x", "Dog Rabbit Cat Dog\r"]
+    values = ["rice beans", "rice rice lentils rice", f"{composed} {decomposed}  x", "beans rice\r"]
     counts = {r.word: r["count"] for r in text.word_count(_lines(spark, values)).collect()}
-    assert counts["Dog"] == 5 and counts["Cat"] == 3 and counts["Rabbit"] == 2
+    assert counts["rice"] == 5 and counts["beans"] == 2 and counts["lentils"] == 1
     assert counts[composed] == 1 and counts[decomposed] == 1 and counts[""] == 1
     n_spaces = sum(v.rstrip("\r").count(" ") for v in values)
     assert sum(counts.values()) == len(values) + n_spaces
@@ -75,6 +75,6 @@ def test_lines_per_file(spark):
 
 def test_word_count_files_reads_text(spark, tmp_path):
     path = tmp_path / "input.txt"
-    path.write_text("Dog Cat Rabbit\nDog Dog Cat\nRabbit Cat Dog")
+    path.write_text("oats salt\nhoney oats oats rye\nsalt oats oats")
     got = {r.word: r["count"] for r in text.word_count_files(spark, str(path)).collect()}
-    assert got == {"Dog": 4, "Cat": 3, "Rabbit": 2}
+    assert got == {"oats": 5, "salt": 2, "honey": 1, "rye": 1}

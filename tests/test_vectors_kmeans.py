@@ -114,3 +114,19 @@ def test_sweep_scores_match_brute_force_and_find_planted_groups(spark):
     labels = [r.prediction for r in model.assign(df, "scaled_features").collect()]
     pts_order = [r.scaled_features for r in df.collect()]
     assert sweep[3].silhouette == pytest.approx(brute_silhouette(pts_order, labels), rel=1e-9)
+
+
+def test_silhouette_of_coinciding_and_of_distant_points(spark):
+    same = [[[0.1, 0.3, 0.7]] * 6, [[0.1, 0.3, 0.7]] * 4]
+    assert kmeans.silhouette(_points(spark, same), "v", "label").first().silhouette == 0
+    near = [[[0.0, 0.0], [1.0, 0.5]], [[4.0, 3.0], [5.0, 4.0], [4.5, 3.0]]]
+    far = [[[x + 1e8 for x in point] for point in group] for group in near]
+    expected = kmeans.silhouette(_points(spark, near), "v", "label").first().silhouette
+    assert kmeans.silhouette(_points(spark, far), "v", "label").first().silhouette == pytest.approx(expected, rel=1e-6)
+
+
+def test_silhouette_of_thousands_of_clusters(spark):
+    groups = [[[float(i), 0.0], [float(i), 0.25]] for i in range(5000)]
+    row = kmeans.silhouette(_points(spark, groups), "v", "label").first()
+    # Own partner at 0.0625; the next cluster's points at 1 and 1.0625.
+    assert row.n_clusters == 5000 and row.silhouette == pytest.approx(1 - 0.0625 / 1.03125)
