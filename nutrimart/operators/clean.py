@@ -82,6 +82,28 @@ def fill_missing(df: DataFrame, cols: Sequence[str] | None = None, value: float
     return df.select(*out)
 
 
+def fill_with_group_means(df: DataFrame, group: str, cols: Sequence[str] = FEATURES) -> DataFrame:
+    """Replace NULL and NaN in ``cols`` by the column's mean over the rows with the same ``group``.
+
+    Means are taken over finite original values. Where the group is NULL or has none, the mean of the
+    whole table is used, and 0 if that has none either. Returns every row and column of ``df``, with
+    ``cols`` as double, plus n_filled, the number of values replaced.
+    """
+    value = {c: col(c).cast("double") for c in cols}
+    means = [F.avg(F.when(finite(value[c]), value[c])).alias(f"__mean{j}") for j, c in enumerate(cols)]
+    overall = df.agg(*means).first()
+    groups = df.where(col(group).isNotNull()).groupBy(col(group).alias("__group")).agg(*means)
+    missing = {c: value[c].isNull() | F.isnan(value[c]) for c in cols}
+    filled = {
+        c: F.when(missing[c], F.coalesce(F.col(f"__mean{j}"), F.lit(float(overall[j] or 0.0)))).otherwise(value[c])
+        for j, c in enumerate(cols)
+    }
+    return df.join(groups, col(group) == F.col("__group"), "left").select(
+        *[filled[c].alias(c) if c in filled else col(c) for c in df.columns],
+        sum((F.coalesce(m, F.lit(True)).cast("int") for m in missing.values()), F.lit(0)).alias("n_filled"),
+    )
+
+
 def drop_exact_duplicates(df: DataFrame) -> DataFrame:
     """One row per distinct row; NULLs equal NULLs and NaNs equal NaNs, strings compare exactly."""
     return df.distinct()

@@ -290,6 +290,23 @@ def score_many(df: DataFrame, models: dict[int, ClusterModel], vector_col: str,
     ]
 
 
+def best_fit(df: DataFrame, ks: Iterable[int] = range(2, 10), vector_col: str = "scaled_features",
+             seed: int = 42) -> tuple[int, ClusterModel]:
+    """The k with the highest silhouette, ties to the smaller k, and its model.
+
+    Without any silhouette (all rows in one place) the smallest k is taken. ``df`` is read by every
+    fit, so it should be a stored table.
+    """
+    ks = sorted(ks)
+    first = df.select(F.size(vector_col).alias("d")).first()
+    if first is None:
+        raise ValueError("cannot cluster an empty table")
+    models = fit_many(df, ks, vector_col, seed)
+    scores = {k: score for k, score, _, _ in score_many(df.select(vector_col), models, vector_col, int(first["d"]))}
+    best = max(ks, key=lambda k: (scores[k] is not None, scores[k] or 0.0, -k))
+    return best, models[best]
+
+
 def sweep_k(df: DataFrame, ks: Iterable[int] = range(2, 10), vector_col: str = "scaled_features",
             seed: int = 42, max_iter: int = 20, tol: float = 1e-4, parallelism: int = 4,
             with_rows: bool = False) -> DataFrame:

@@ -19,7 +19,7 @@ from nutrimart.operators.vectors import scaler_stddevs as _scaler_stddevs
 from nutrimart.plans import jobs
 from nutrimart.runtime import new_run_dir, shared_dir
 from nutrimart.schema import FEATURES
-from nutrimart.sources import fact_table, feed
+from nutrimart.sources import fact_table, feed, models
 
 EXCLUDED_TIME_COLUMNS = ["last_updated_t", "last_image_t"]
 
@@ -61,6 +61,12 @@ def latest_product_per_code(spark, folder):
     return clean.latest_per_code(table(spark, folder, "products"))
 
 
+def impute_nutrients_by_category(spark, folder):
+    """Nutrition facts of every product, gaps filled with the mean of the product's category."""
+    p = table(spark, folder, "products").select("code", "categories_tags", *FEATURES)
+    return clean.fill_with_group_means(p, "categories_tags").drop("categories_tags")
+
+
 def implausible_nutrient_rows(spark, folder):
     return clean.implausible_values(table(spark, folder, "products"))
 
@@ -481,6 +487,37 @@ def kmeans_sweep_products(spark, folder):
     )
 
 
+def label_products_with_clusters(spark, folder):
+    """Cluster of every product code's current version, at the number of clusters that scores best.
+
+    Versions without ten finite features keep their row, without a label. The current versions are
+    stored once, so that fits and labels see the same rows.
+    """
+    stored = f"{new_run_dir(spark, 'current-products')}/products"
+    clean.latest_per_code(table(spark, folder, "products")).select("code", *FEATURES).write.parquet(stored)
+    current = spark.read.parquet(stored)
+    vector = F.array(*[col(c).cast("double") for c in FEATURES])
+    usable = current.filter(clean.all_finite(FEATURES))
+    if usable.isEmpty():
+        return current.selectExpr("code", "cast(null as int) k", "cast(null as int) prediction", "cast(null as double) distance_sq")
+    scaled = fit_scaler(usable, FEATURES).scale(vector)
+    k, model = kmeans.best_fit(usable.select(scaled.alias("scaled_features")))
+    labelled = model.assign(current.select("code", clean.all_finite(FEATURES).alias("usable"), scaled.alias("scaled_features")))
+    return labelled.select(
+        "code", F.lit(k).alias("k"),
+        F.when(F.col("usable"), F.col("prediction")).alias("prediction"),
+        F.when(F.col("usable"), F.col("distance_sq")).alias("distance_sq"),
+    )
+
+
+def publish_cluster_model(spark, folder, k: int = 3):
+    """Fit scaler and k-means on the fact table, store both as one model and return what was stored."""
+    path = f"{new_run_dir(spark, 'cluster-model')}/model"
+    prepared, scaler = prepare_features(_facts(spark, folder), FEATURES)
+    models.write_model(spark, scaler, kmeans.fit_kmeans(prepared, k, "scaled_features", 42), path)
+    return models.describe_model(spark, path)
+
+
 # ---- arrivals -------------------------------------------------------------------------------
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nutrimart.functions.columns import blank_missing, col, is_decimal, is_integer_text
 from nutrimart.functions.joins import join_small
 from nutrimart.sources import feed
 
@@ -50,3 +51,63 @@ def read_delimited(spark: SparkSession, paths) -> DataFrame:
     left out (see ``feed.quarantine`` for them).
     """
     return feed.parse_feed(read_numbered_lines(spark, paths))
+
+
+def read_fields(spark: SparkSession, paths, sep: str = "\t") -> DataFrame:
+    """Every header column of delimited files as text, with missing-value tokens as NULL.
+
+    Quoted fields may hold separators, doubled quotes and line breaks, so a file is read by one task:
+    deliver large exports as many files.
+    """
+    raw = spark.read.csv(
+        paths, sep=sep, header=True, quote='"', escape='"', multiLine=True,
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+    )
+    return raw.select(*[blank_missing(col(c)).alias(c) for c in raw.columns])
+
+
+def profile_fields(fields: DataFrame) -> DataFrame:
+    """Type and coverage of text columns, in one pass over all values.
+
+    One row per column: ordinal, column_name, inferred_type, n_rows, n_present and coverage (NULL
+    without rows). A column is bigint if every present value is a 64-bit whole number, double if every
+    one is a decimal number or an infinity, and string otherwise or without any value.
+    """
+    counts = [F.count(F.lit(1)).alias("n_rows")]
+    for i, name in enumerate(fields.columns):
+        c = col(name)
+        number = is_decimal(c) | c.rlike(r"^[+-]?(?:inf|INF|Infinity)\z")
+        counts += [
+            F.count(c).alias(f"present{i}"),
+            F.count_if(is_integer_text(c) & c.try_cast("bigint").isNotNull()).alias(f"whole{i}"),
+            F.count_if(number).alias(f"number{i}"),
+        ]
+    columns = [
+        F.struct(
+            F.lit(i).alias("ordinal"), F.lit(name).alias("column_name"),
+            F.col(f"present{i}").alias("n_present"), F.col(f"whole{i}").alias("whole"), F.col(f"number{i}").alias("number"),
+        )
+        for i, name in enumerate(fields.columns)
+    ]
+    kind = (
+        F.when(F.col("c.n_present") == 0, "string")
+        .when(F.col("c.whole") == F.col("c.n_present"), "bigint")
+        .when(F.col("c.number") == F.col("c.n_present"), "double")
+        .otherwise("string")
+    )
+    return fields.agg(*counts).select("n_rows", F.explode(F.array(*columns)).alias("c")).select(
+        "c.ordinal", "c.column_name", kind.alias("inferred_type"), "n_rows", "c.n_present",
+        F.when(F.col("n_rows") > 0, F.col("c.n_present") / F.col("n_rows")).alias("coverage"),
+    )
+
+
+def read_typed(spark: SparkSession, paths, sep: str = "\t") -> DataFrame:
+    """Every header column of delimited files with the type that all its values fit."""
+    fields = read_fields(spark, paths, sep)
+    types = {r["column_name"]: r["inferred_type"] for r in profile_fields(fields).collect()}
+    return fields.select(*[col(c).try_cast(types[c]).alias(c) for c in fields.columns])
+
+
+def profile_export(spark: SparkSession, paths, sep: str = "\t") -> DataFrame:
+    """Inferred type and coverage of every header column of delimited files."""
+    return profile_fields(read_fields(spark, paths, sep))

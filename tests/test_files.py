@@ -48,3 +48,21 @@ def test_ingest_export_files(spark, tmp_path):
     assert len(added) == 2 and all(r.sodium_100g == 2.0 for r in added)
     audit = spark.read.parquet(f"{run}/audit").collect()[0]
     assert (audit.n_lines, audit.n_rejected, audit.n_incomplete, audit.n_loaded) == (4, 1, 1, 2)
+
+
+def test_delimited_files_keep_all_columns_with_inferred_types(spark, tmp_path):
+    # Made-up export: quoted tabs, quotes and line breaks, missing tokens, numbers beyond 64 bits.
+    head = ["id", "big", "ratio", "note", "empty", "spaced"]
+    rows = [
+        ["1", "99999999999999999999", "-Infinity", '"a\tb ""c""\nd"', "", " 1"],
+        ["-2", "5", "1.5e3", "N/A", "nan", "2"],
+        ["NULL", "6", "7", "x" * 100_000, '""', "3"],
+    ]
+    (tmp_path / "export.tsv").write_text("\n".join("\t".join(r) for r in [head, *rows]) + "\n")
+    found = {r.column_name: r for r in files.profile_export(spark, str(tmp_path)).collect()}
+    assert [found[c].ordinal for c in head] == list(range(6)) and all(r.n_rows == 3 for r in found.values())
+    assert [found[c].inferred_type for c in head] == ["bigint", "double", "double", "string", "string", "string"]
+    assert [found[c].n_present for c in head] == [2, 3, 3, 2, 0, 3]
+    typed = files.read_typed(spark, str(tmp_path)).collect()
+    assert [r.id for r in typed] == [1, -2, None] and [r.ratio for r in typed] == [float("-inf"), 1500.0, 7.0]
+    assert typed[0].note == 'a\tb "c"\nd' and typed[0].spaced == " 1" and typed[2].note == "x" * 100_000

@@ -130,3 +130,22 @@ def test_silhouette_of_thousands_of_clusters(spark):
     row = kmeans.silhouette(_points(spark, groups), "v", "label").first()
     # Own partner at 0.0625; the next cluster's points at 1 and 1.0625.
     assert row.n_clusters == 5000 and row.silhouette == pytest.approx(1 - 0.0625 / 1.03125)
+
+
+def test_stored_model_labels_as_the_fitted_one(spark, tmp_path):
+    from nutrimart.operators.vectors import Scaler
+    from nutrimart.sources import models
+
+    path, scaler = str(tmp_path / "model"), Scaler(("a", "b"), (2.0, 0.5))
+    for centres in (((0.0, 0.0),), ((0.0, 1.0), (4.0, -1.0), (9.0, 9.0))):
+        model = kmeans.ClusterModel(centres)
+        models.write_model(spark, scaler, model, path)
+        assert models.read_model(spark, path) == (scaler, model)
+    centre = {(r.cluster, r.column_name): r.centre for r in models.describe_model(spark, path).collect()}
+    assert len(centre) == 6 and centre[1, "a"] == 8.0 and centre[1, "b"] == -0.5
+
+
+def test_best_fit_takes_the_number_of_separate_groups(spark):
+    rows = [([x + i / 100, y - i / 100],) for x, y in ((0.0, 0.0), (50.0, 0.0), (0.0, 80.0), (60.0, 70.0)) for i in range(12)]
+    k, model = kmeans.best_fit(spark.createDataFrame(rows, "scaled_features array<double>"), range(2, 7))
+    assert k == model.k == 4
