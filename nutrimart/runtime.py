@@ -61,3 +61,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself wrote earlier in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)

@@ -16,7 +16,7 @@ from nutrimart.operators.clean import fill_missing, product_key
 from nutrimart.operators.kmeans import ClusterModel
 from nutrimart.operators.vectors import Scaler
 from nutrimart.schema import FEATURES
-from nutrimart.runtime import make_dirs
+from nutrimart.runtime import make_dirs, path_exists, remove_made
 from nutrimart.streaming.runner import run_append, run_complete, use_rocksdb_state
 
 ARRIVAL_SCHEMA = T.StructType(
@@ -186,8 +186,8 @@ def latest_by_code(spark: SparkSession, landing: str, out_path: str, checkpoint:
     micro-batch emits only the keys it touched (update mode), and those are merged into the
     table at ``out_path``, which is split into ``buckets`` folders by a hash of the key: only the
     folders holding a touched key are rewritten, each from its current rows minus the touched keys
-    plus their new winners. A replayed micro-batch merges the same winners again, which changes
-    nothing.
+    plus their new winners. The new folders are staged first, under the micro-batch's id: if a run stops
+    while it replaces them, the replayed micro-batch finds them complete and publishes them again.
     """
     use_rocksdb_state(spark)
     stream = read_arrivals(spark, landing, files_per_batch=None)
@@ -201,22 +201,33 @@ def latest_by_code(spark: SparkSession, landing: str, out_path: str, checkpoint:
         + [T.StructField(c, T.FloatType()) for c in FEATURES]
         + [T.StructField("bucket", T.IntegerType())]
     )
-    staging = f"{checkpoint}/merge-staging"
+    staged: list[str] = []
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(
-            "code", F.col("w.arrival_id").alias("arrival_id"), F.col("w.modified_at").alias("modified_at"),
-            *[F.col("w")[c].alias(c) for c in FEATURES],
-        ).withColumn("bucket", F.pmod(F.xxhash64("code"), F.lit(buckets)).cast("int"))
-        touched = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        current = spark.read.schema(target_schema).parquet(out_path).filter(F.col("bucket").isin(touched))
-        kept = current.join(changed.select("code"), "code", "left_anti")
-        merged = kept.unionByName(changed.select(*fields, "bucket"))
-        merged.write.mode("overwrite").parquet(staging)
-        (spark.read.parquet(staging).write.mode("overwrite")
+        staging = f"{checkpoint}/merge-staging/batch-{batch_id}"
+        if path_exists(spark, f"{staging}/_SUCCESS"):
+            # The state must take in the replayed rows all the same.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            changed = batch.select(
+                "code", F.col("w.arrival_id").alias("arrival_id"), F.col("w.modified_at").alias("modified_at"),
+                *[F.col("w")[c].alias(c) for c in FEATURES],
+            ).withColumn("bucket", F.pmod(F.xxhash64("code"), F.lit(buckets)).cast("int")).persist()
+            try:
+                touched = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
+                if not touched:
+                    return
+                current = spark.read.schema(target_schema).parquet(out_path).filter(F.col("bucket").isin(touched))
+                kept = current.join(changed.select("code"), "code", "left_anti")
+                kept.unionByName(changed.select(*fields, "bucket")).write.mode("overwrite").parquet(staging)
+            finally:
+                changed.unpersist()
+        (spark.read.schema(target_schema).parquet(staging).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(out_path))
+        # An earlier batch is committed by now and will not be replayed.
+        while staged:
+            remove_made(spark, staged.pop())
+        staged.append(staging)
 
     make_dirs(spark, out_path)
     query = (

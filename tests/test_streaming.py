@@ -1,3 +1,5 @@
+import shutil
+
 from pyspark.sql import functions as F
 
 from nutrimart.runtime import new_run_dir
@@ -70,6 +72,22 @@ def test_upsert_keeps_latest_per_code(spark):
     assert got == {k: v[1] for k, v in best.items()}
 
 
+def test_upsert_stopped_while_replacing_a_bucket_recovers(spark, tmp_path):
+    table = spark.read.parquet(f"{data_dir('odd')}/feature_arrivals.parquet")
+    table.repartition("file_name").write.partitionBy("file_name").parquet(f"{tmp_path}/landing")
+    whole = arrivals.latest_by_code(spark, f"{tmp_path}/landing", f"{tmp_path}/out", f"{tmp_path}/ck", buckets=4).collect()
+    # As a stop leaves it: one bucket is gone and the last micro-batch isn't committed.
+    last = max(int(f.name) for f in (tmp_path / "ck" / "commits").iterdir() if f.name.isdigit())
+    shutil.copytree(tmp_path / "out", tmp_path / "out-2", ignore=lambda folder, names: [n for n in names if n == "bucket=1"])
+    shutil.copytree(
+        tmp_path / "ck", tmp_path / "ck-2",
+        ignore=lambda folder, names: [n for n in names if folder.endswith("commits") and n in (str(last), f".{last}.crc")],
+    )
+    left = spark.read.parquet(f"{tmp_path}/out-2").count()
+    again = arrivals.latest_by_code(spark, f"{tmp_path}/landing", f"{tmp_path}/out-2", f"{tmp_path}/ck-2", buckets=4).collect()
+    assert left < len(whole) and sorted(map(str, again)) == sorted(map(str, whole))
+
+
 def test_assignment_stream_equals_batch_and_restart_adds_nothing(spark):
     from nutrimart.operators.kmeans import ClusterModel
     from nutrimart.operators.vectors import Scaler
