@@ -106,6 +106,24 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def covered(rows, doc, first, stop):
+    return {i for r in rows if r.doc_id == doc for i in range(r.first_word, r.first_word + r.n_words)} >= set(range(first, stop))
+
+
+def test_repeats_close_together_are_all_found(spark):
+    pick, texts = random.Random(5), []
+    for _ in range(10):
+        p, q, r = (prose(pick, 100) for _ in range(3))
+        texts.append(" ".join([q, prose(pick, 150), p, prose(pick, 300), r]))
+        texts.append(" ".join([prose(pick, 30), p, q, prose(pick, 40)]))
+        texts.append(" ".join([prose(pick, 30), q, prose(pick, 18), p, prose(pick, 18), r, prose(pick, 40)]))
+    docs = spark.createDataFrame([(i, t, None, "s", 0) for i, t in enumerate(texts)], DOCS)
+    found = passages.repeated_passages(docs).collect()
+    for i in range(0, 30, 3):
+        assert covered(found, i + 1, 30, 230)
+        assert all(covered(found, i + 2, first, first + 100) for first in (30, 148, 266))
+
+
 def test_targets_share_what_full_sources_leave(spark):
     sizes = spark.createDataFrame([("a", 900), ("b", 60), ("c", 30), (None, 10)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
