@@ -124,6 +124,18 @@ def test_repeats_close_together_are_all_found(spark):
         assert all(covered(found, i + 2, first, first + 100) for first in (30, 148, 266))
 
 
+def test_repeats_are_found_though_earlier_documents_hold_parts(spark):
+    pick, texts = random.Random(6), []
+    for _ in range(20):
+        shared = prose(pick, 60).split()
+        changed = [" ".join("other" if i % 20 == k else word for i, word in enumerate(shared)) for k in (5, 9, 13)]
+        parts = [" ".join(shared[:40]), " ".join(shared[20:]), *changed, " ".join(shared), " ".join(shared)]
+        texts += [f"{prose(pick, 50)} {part} {prose(pick, 50)}" for part in parts]
+    docs = spark.createDataFrame([(i, t, None, "s", 0) for i, t in enumerate(texts)], DOCS)
+    whole = {r.doc_id for r in passages.repeated_passages(docs).collect() if r.kept_doc_id == r.doc_id - 1 and r.n_words >= 60 and r.similarity == 1}
+    assert whole == set(range(6, 140, 7))
+
+
 def test_targets_share_what_full_sources_leave(spark):
     sizes = spark.createDataFrame([("a", 900), ("b", 60), ("c", 30), (None, 10)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
