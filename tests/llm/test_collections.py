@@ -136,6 +136,17 @@ def test_repeats_are_found_though_earlier_documents_hold_parts(spark):
     assert whole == set(range(6, 140, 7))
 
 
+def test_passages_with_one_changed_word_are_found(spark):
+    pick, texts = random.Random(7), []
+    for i in range(100):
+        shared = prose(pick, 50).split()
+        changed = [*shared[: i % 50], "other", *shared[i % 50 + 1 :]]
+        texts += [f"{prose(pick, 60)} {' '.join(part)} {prose(pick, 60)}" for part in (shared, changed)]
+    docs = spark.createDataFrame([(i, t, None, "s", 0) for i, t in enumerate(texts)], DOCS)
+    found = passages.repeated_passages(docs).collect()
+    assert len({r.doc_id for r in found}) > 90 and all(r.similarity >= 0.8 and r.n_words >= 50 for r in found)
+
+
 def test_targets_share_what_full_sources_leave(spark):
     sizes = spark.createDataFrame([("a", 900), ("b", 60), ("c", 30), (None, 10)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
