@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutrimart.llm import bpe, hamming, html_text, language, licenses, mixing, passages, quality, simhash
+from nutrimart.llm import bpe, divergence, hamming, hard_negatives, html_text, language, licenses, mixing, passages, quality, simhash, word_quality
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,18 @@ def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(_table(spark, sf_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def audit_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the word use of every source is from the others of its language."""
+    return divergence.audit(_table(spark, sf_dir, "documents"))
+
+
+def classify_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from four fifths of the labelled ones."""
+    return word_quality.predict_quality(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+
+
+def mine_hard_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding."""
+    return hard_negatives.mine_embeddings(_table(spark, sf_dir, "embeddings"))
