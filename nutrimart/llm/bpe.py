@@ -2,7 +2,8 @@
 
 A text is split into pre-tokens by a pattern. A pre-token that is itself in the vocabulary is
 resolved by one probe of a minimal perfect hash; any other is merged pair by pair, lowest rank
-first, with a heap over a linked list of its bytes.
+first, with a heap over a linked list of its bytes. For a word of usual length a search through the few
+ranks is faster than the heap and gives the same ids.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import sys
 from collections.abc import Iterator
 from itertools import chain
 
@@ -17,11 +19,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 #: How a text is cut before merging, as published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pre-tokens whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Bytes that a task spends on remembering pre-tokens and their ids before it starts afresh.
+REMEMBERED = 96 << 20
+#: Pre-tokens of up to so many bytes are merged without a heap.
+SHORT = 48
 _MASK = (1 << 64) - 1
 _SPREAD = 0x9E3779B97F4A7C15
 
@@ -56,8 +61,6 @@ class Tokenizer:
     def _build(self) -> None:
         """Hash and displace: buckets of two tokens on average, largest first, each get the first
         displacement that sends all their tokens to free slots; single tokens take what is left."""
-        from xxhash import xxh64_intdigest
-
         size = len(self.tokens)
         self._buckets = size // 2 + 1
         members: dict[int, list[int]] = {}
@@ -91,15 +94,32 @@ class Tokenizer:
 
     def id_of(self, piece: bytes) -> int | None:
         """Id of a byte string, or None if it is not in the vocabulary."""
-        from xxhash import xxh64_intdigest
-
         hashed = xxh64_intdigest(piece)
         move = self._shift[hashed % self._buckets]
         number = self._slots[-move - 1 if move < 0 else self._place(hashed, move, len(self._slots))]
         return number if self.tokens[number] == piece else None
 
     def merge(self, piece: bytes) -> tuple[int, ...]:
-        """Ids of a byte string outside the vocabulary.
+        """Ids of a byte string outside the vocabulary."""
+        return self._merge_short(piece) if len(piece) <= SHORT else self._merge_long(piece)
+
+    def _merge_short(self, piece: bytes) -> tuple[int, ...]:
+        size, join = len(self.tokens), self._pairs.get
+        ids = [self._bytes[b] for b in piece]
+        # What each part and the next one would become; ``size`` if that is no token.
+        joined = [join(left * size + right, size) for left, right in zip(ids, ids[1:])]
+        while joined and (rank := min(joined)) < size:
+            at = joined.index(rank)
+            ids[at] = rank
+            del ids[at + 1], joined[at]
+            if at < len(joined):
+                joined[at] = join(rank * size + ids[at + 1], size)
+            if at:
+                joined[at - 1] = join(ids[at - 1] * size + rank, size)
+        return tuple(ids)
+
+    def _merge_long(self, piece: bytes) -> tuple[int, ...]:
+        """The same with a heap, whose work grows little faster than the length.
 
         ``after`` and ``before`` link the starts of the current parts, ``joined`` holds what a part
         and the next one would become, and the heap orders these by (rank, start). An entry that no
@@ -131,14 +151,15 @@ class Tokenizer:
         return tuple([number for number in ids if number >= 0])
 
     def encoder(self):
-        """A function from text to its list of ids that remembers the pre-tokens it has met."""
+        """A function from text to its list of ids that remembers the pre-tokens it has met, within REMEMBERED bytes."""
         import regex
 
         split, known = regex.compile(self.pattern).findall, _Remembered(self)
 
         def encode(text: str) -> list[int]:
-            if len(known) > REMEMBERED:
+            if known.used > REMEMBERED:
                 known.clear()
+                known.used = 0
             return list(chain.from_iterable(map(known.__getitem__, split(text))))
 
         return encode
@@ -148,15 +169,19 @@ class Tokenizer:
 
 
 class _Remembered(dict):
-    """Pre-token to ids, computed at first sight."""
+    """Pre-token to ids, computed at first sight. One that is too long to return is not kept."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
+        self.tokenizer, self.used = tokenizer, 0
 
     def __missing__(self, text: str) -> tuple[int, ...]:
         piece = text.encode("utf-8", "replace")
         number = self.tokenizer.id_of(piece)
-        self[text] = ids = self.tokenizer.merge(piece) if number is None else (number,)
+        ids = self.tokenizer.merge(piece) if number is None else (number,)
+        if len(piece) < 1000:
+            self[text] = ids
+            # The entry itself takes about 100 bytes; the ids are shared with the vocabulary.
+            self.used += 100 + sys.getsizeof(text) + sys.getsizeof(ids)
         return ids
 
 
@@ -177,10 +202,9 @@ def encode(texts: DataFrame, tokenizer: Tokenizer, column: str = "text", to: str
     source = texts.select(*[F.col(f"`{c}`") for c in others], F.col(f"`{column}`").cast("string").alias(to))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text = _worker_state(shared.value, "encoder")
+        encode_text = shared.value.encoder()
         for batch in batches:
-            ids = [np.array(encode_text(t or ""), np.int32) for t in batch.column(len(others)).to_pylist()]
-            yield _with_lists(batch, ids, pa.int32())
+            yield _replace_last(batch, _lists([np.array(encode_text(t or ""), np.int32) for t in batch.columns[-1].to_pylist()]))
 
     return source.mapInArrow(run, source.withColumn(to, F.expr("array(0)")).schema)
 
@@ -199,28 +223,44 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer, column: str = "ids", to: st
     return source.mapInArrow(run, source.withColumn(to, F.lit(b"")).schema)
 
 
-def _worker_state(tokenizer: Tokenizer, name: str):
-    """The tokenizer's encoder, made once per Python worker: a broadcast value outlives a task."""
-    made = tokenizer.__dict__.setdefault("_made", {})
-    if name not in made:
-        made[name] = getattr(tokenizer, name)()
-    return made[name]
+def _replace_last(batch: pa.RecordBatch, *columns: pa.Array, names: tuple[str, ...] = ()) -> pa.RecordBatch:
+    """The batch with other columns in place of its last one."""
+    return pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names=[*batch.schema.names[:-1], *(names or batch.schema.names[-1:])])
 
 
-def _with_lists(batch: pa.RecordBatch, rows: list[np.ndarray], kind: pa.DataType) -> pa.RecordBatch:
-    """The batch with its last column replaced by lists of numbers."""
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, rows)])
-    values = pa.array(np.concatenate(rows) if rows else np.zeros(0, np.int32), kind)
-    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
-    return pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], names=batch.schema.names)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rows) if rows else np.zeros(0, np.int32), pa.int32()))
+
+
+def round_trip(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Replace the column ``text`` by ids, its token ids, and decoded, the bytes that these stand for.
+
+    Both are made in one step, which checks an encoding without moving the ids twice. Nulls count as
+    empty texts; columns already called ids or decoded are replaced.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(tokenizer)
+    others = [F.col(f"`{c}`") for c in texts.columns if c not in ("text", "ids", "decoded")]
+    source = texts.select(*others, F.col("text").cast("string"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = shared.value
+        encode_text = tokenizer.encoder()
+        for batch in batches:
+            ids, decoded = [], []
+            for text in batch.columns[-1]:
+                found = encode_text(text.as_py() or "")
+                ids.append(np.array(found, np.int32))
+                decoded.append(tokenizer.decode(found))
+            yield _replace_last(batch, _lists(ids), pa.array(decoded, pa.binary()), names=("ids", "decoded"))
+
+    return source.mapInArrow(run, source.select(*others, F.expr("array(0)").alias("ids"), F.lit(b"").alias("decoded")).schema)
 
 
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) of every document: a checkable digest of the
     ids, as decimals joined by commas, and of the bytes that they decode to."""
-    tokenizer = load(rank_file)
-    encoded = encode(docs.select("doc_id", "text"), tokenizer).select("doc_id", "ids")
-    return decode(encoded, tokenizer).select(
+    return round_trip(docs.select("doc_id", "text"), load(rank_file)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -114,16 +114,16 @@ def train_on(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, order: int = ORD
     return train({name: texts for name, texts in samples.items() if texts}, order)
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add lang_pred and score to every row of ``docs``, judged by the whole ``text`` alone.
+def identify(docs: DataFrame, model: LanguageModel, to: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """Add the language and its score to every row of ``docs``, judged by the whole ``text`` alone.
 
     score is the probability of the chosen language if all were equally likely before. A text that
     is null, empty or without any letter is ``und`` with score 0, as is every text if the model
-    knows no language. Equal code lengths go to the first language by name. Columns already called
-    lang_pred or score are replaced.
+    knows no language. Equal code lengths go to the first language by name. ``to`` names the two new
+    columns; columns already called so are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    others = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    others = [c for c in docs.columns if c not in to]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -139,13 +139,26 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     best = int(bits[i].argmin()) if known else 0
                     names.append(model.languages[best] if known else UNDETERMINED)
                     scores.append(1 / float(np.exp2(np.minimum(bits[i][best] - bits[i], 0)).sum()) if known else 0.0)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=[*others, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=[*others, *to])
 
     source = docs.select(*[F.col(f"`{c}`") for c in others], F.col("text").cast("string").alias("_text"))
-    schema = source.drop("_text").withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
+    schema = source.drop("_text").withColumns({to[0]: F.lit(""), to[1]: F.lit(0.0)}).schema
     return source.mapInArrow(run, schema)
 
 
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose language can be identified, learnt from the rows that name theirs in ``lang``.
+
+    Texts without a letter go. If no row names its language, nothing can be told apart and every text with a
+    letter stays. All columns stay as they are.
+    """
+    model = train_on(docs)
+    if not model.languages:
+        return docs.where(F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False)))
+    marked = identify(docs, model, ("_language", "_language_score"))
+    return marked.where(F.col("_language") != UNDETERMINED).select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def held_out(doc_id) -> F.Column:
     """Whether a document is kept out of training: by the checksum of its id, a third are."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))

@@ -9,6 +9,7 @@ the threshold leaves open is filled by further thresholds over documents that st
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,8 +25,6 @@ MAX_COPIES = 3
 TICKET_BITS, BUCKET_BITS = 60, 12
 #: Words of a source's target that may stay open before another threshold is sought, as a share.
 TOLERANCE = 0.005
-#: Most thresholds that a source gets; each leaves less open than the smallest document it passed over.
-THRESHOLDS = 8
 
 
 def word_count(text: Column) -> Column:
@@ -116,7 +115,8 @@ def mix(docs: DataFrame, size: Column, weights: Sequence[int] = WEIGHTS, max_cop
         .withColumn("open", F.col("target") - F.col("copies") * F.col("source_size"))
         .checkpoint()
     )
-    for turn in range(THRESHOLDS):
+    # Every threshold takes at least one document more, so this ends when none fits or nothing is short.
+    for turn in count():
         short = plan.where((F.col("open") > tolerance * F.col("target")) & (F.col("open") >= 1))
         needs = short.drop("source_size", "target").withColumnRenamed("source", "_source")
         most = F.lit(float("inf")) if turn == 0 else F.col("open")

@@ -60,14 +60,15 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, bits) of every row of ``docs`` (doc_id, text); bits is the fingerprint as a long."""
+    """(doc_id, text_hash, bits) of every row of ``docs`` (doc_id, text); bits is the fingerprint as a long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column(1)), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            bits = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column(2)), np.uint64, len(batch))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(bits.view(np.int64))], ["doc_id", "text_hash", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, bits long")
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), text).mapInArrow(run, "doc_id long, text_hash long, bits long")
 
 
 def golay_decoder() -> np.ndarray:
@@ -118,33 +119,33 @@ def golay_keys(bits: np.ndarray, decoder: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _links(prints: DataFrame) -> DataFrame:
-    """Links (a, b) between the ids of distinct fingerprints (bits, first_id) within MAX_BITS bits."""
+    """Links (a, b) between distinct fingerprints (``bits``) within MAX_BITS bits."""
     spark = prints.sparkSession
     decoder = spark.sparkContext.broadcast(golay_decoder())
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             row, key, stored = golay_keys(frame["bits"].to_numpy(), decoder.value)
-            yield pd.DataFrame({"key": key, "stored": stored, "bits": frame["bits"].to_numpy()[row], "first_id": frame["first_id"].to_numpy()[row]})
+            yield pd.DataFrame({"key": key, "stored": stored, "bits": frame["bits"].to_numpy()[row]})
 
-    keyed = prints.where("first_id is not null").mapInPandas(run, "key long, stored boolean, bits long, first_id long").checkpoint()
+    keyed = prints.select("bits").mapInPandas(run, "key long, stored boolean, bits long").checkpoint()
     stored, looked_up = keyed.where("stored"), keyed.where("not stored")
     crowded = stored.groupBy("key").count().where(F.col("count") > CROWDED).select("key")
     pairs = (
         looked_up.join(crowded, "key", "left_anti")
-        .join(stored.select("key", F.col("bits").alias("other_bits"), F.col("first_id").alias("other_id")), "key")
-        .where((F.col("first_id") != F.col("other_id")) & (F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= MAX_BITS))
-        .select(F.col("first_id").alias("a"), F.col("other_id").alias("b"))
+        .join(stored.select("key", F.col("bits").alias("other")), "key")
+        .where((F.col("bits") != F.col("other")) & (F.bit_count(F.col("bits").bitwiseXOR(F.col("other"))) <= MAX_BITS))
+        .select(F.col("bits").alias("a"), F.col("other").alias("b"))
     )
     # Fingerprints are within two bits exactly if some word is within one bit of both. Around such a
     # word lie 65 fingerprints at most, all within two bits of each other, so one star links them.
     around = F.array(F.lit(0).cast("long"), *[F.lit(1).cast("long") if b == 0 else F.shiftleft(F.lit(1).cast("long"), b) for b in range(64)])
     balls = (
-        keyed.join(crowded, "key", "left_semi").select("bits", "first_id").distinct()
-        .select("first_id", "bits", F.explode(around).alias("flip"))
-        .select("first_id", F.col("bits").bitwiseXOR(F.col("flip")).alias("word"))
-        .groupBy("word").agg(F.collect_list("first_id").alias("ids")).where(F.size("ids") > 1)
-        .select(F.array_min("ids").alias("a"), F.explode("ids").alias("b"))
+        keyed.join(crowded, "key", "left_semi").select("bits").distinct()
+        .select("bits", F.explode(around).alias("flip"))
+        .select("bits", F.col("bits").bitwiseXOR(F.col("flip")).alias("word"))
+        .groupBy("word").agg(F.collect_list("bits").alias("near")).where(F.size("near") > 1)
+        .select(F.array_min("near").alias("a"), F.explode("near").alias("b"))
     )
     return pairs.unionByName(balls).where("a <> b").distinct()
 
@@ -153,7 +154,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     """Group documents whose fingerprints are linked by steps of at most two differing bits.
 
     ``docs`` needs doc_id (long) and text; other columns are ignored. Returns one row per input row:
-    doc_id, bits (the fingerprint as a signed long) and component_id, the smallest doc_id reachable.
+    doc_id, text_hash, bits (the fingerprint as a signed long), group (the group's smallest fingerprint) and
+    component_id, the smallest doc_id reachable, which is null if no row of the group has one.
     Null and blank texts have fingerprint zero and are linked like any other. Rows that repeat a
     doc_id each get a row. Fingerprints are written to the checkpoint folder once; all linking works
     on distinct fingerprints, so copies of one text never multiply.
@@ -161,18 +163,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     shared_dir(docs.sparkSession)
     marked = with_fingerprints(docs, shingle_words).checkpoint()
     prints = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(_links(prints)).withColumnRenamed("node", "first_id")
-    named = prints.join(groups, "first_id", "left").select("bits", F.coalesce("component", "first_id").alias("component_id"))
-    return marked.join(named, "bits").select("doc_id", "bits", "component_id")
+    linked = connected_components(_links(prints)).select(F.col("node").alias("bits"), "component")
+    grouped = prints.join(linked, "bits", "left").select("bits", "first_id", F.coalesce("component", "bits").alias("group"))
+    named = grouped.join(grouped.groupBy("group").agg(F.min("first_id").alias("component_id")), "group")
+    return marked.join(named, "bits").select("doc_id", "text_hash", "bits", "group", "component_id")
 
 
 def keep_first(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest doc_id, with all its columns.
 
-    Rows that repeat the kept doc_id collapse to one row. Rows without a doc_id cannot be told apart
-    and are kept as they are.
+    Texts are told apart by their hash too, so a doc_id that repeats with another text loses nothing of its
+    own; rows equal in both collapse to one. Rows without a doc_id cannot be told apart and are kept as they are.
     """
-    found = near_duplicates(docs, shingle_words)
-    dropped = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped_id")).distinct()
-    kept = docs.join(dropped, docs["doc_id"] == F.col("_dropped_id"), "left_anti")
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+    found = near_duplicates(docs, shingle_words).where("doc_id is not null").select("group", F.struct("doc_id", "text_hash").alias("_row"))
+    first = found.groupBy("group").agg(F.min("_row").alias("_first"))
+    dropped = found.join(first, "group").where("_row <> _first").select("_row").distinct()
+    row = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_hash"))
+    kept = docs.withColumn("_row", row).join(dropped, "_row", "left_anti")
+    return kept.where("doc_id is not null").dropDuplicates(["_row"]).unionByName(kept.where("doc_id is null")).select(*[F.col(f"`{c}`") for c in docs.columns])

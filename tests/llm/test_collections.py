@@ -61,7 +61,7 @@ def test_crowded_keys_and_ordinary_keys_give_the_same_links(spark, monkeypatch):
     for crowded in (0, 4, 1000):
         monkeypatch.setattr(simhash, "CROWDED", crowded)
         groups = {r.node: r.component for r in simhash.connected_components(simhash._links(prints)).collect()}
-        assert [groups.get(i, i) for i in range(len(bits))] == want
+        assert [bits.index(groups.get(b, b)) for b in bits] == want
 
 
 def test_golay_codewords_are_within_three_bits():
