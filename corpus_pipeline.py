@@ -3,6 +3,11 @@
 Each stage takes the documents that the one before it kept and returns documents with the same
 columns; the last returns their token ids. ``run`` applies all of them in one go; a scheduler can
 instead run the ``STAGES`` one by one and store each result.
+
+Columns beside doc_id, text, lang, source and n_chars pass through, whatever their names. A null or
+letterless text goes in the first stage. If no row names its language, that stage keeps all others.
+Rows that repeat a doc_id with another text count as documents of their own until the mixture, which
+decides by doc_id.
 """
 
 from __future__ import annotations
@@ -18,8 +23,7 @@ from nutrimart.runtime import new_run_dir
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be identified."""
-    marked = language.identify(docs, language.train_on(docs))
-    return marked.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    return language.keep_identified(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
