@@ -7,18 +7,20 @@ cluster : mart -> k-means for k = 2..9 -> silhouette and cost per k
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nutrimart.functions.columns import col
 from nutrimart.operators.clean import all_finite, cast_features, drop_incomplete, project
 from nutrimart.operators.kmeans import ClusterModel, fit_kmeans, sweep_k
-from nutrimart.operators.vectors import Scaler, prepare_features
+from nutrimart.operators.profile import choose_features
+from nutrimart.operators.vectors import Scaler, assemble, fit_scaler, prepare_features
 from nutrimart.schema import FEATURES
-from nutrimart.sources import fact_table, feed
+from nutrimart.sources import fact_table, feed, files
 from nutrimart.sources.mart import read_mart, write_mart
 
 
@@ -62,12 +64,55 @@ def ingest_export_files(spark: SparkSession, paths, fact_path: str, work_dir: st
 
     Rejected lines and per-file counts are written under ``work_dir``.
     """
-    from nutrimart.sources.files import read_numbered_lines
-
-    return ingest_feed_files(read_numbered_lines(spark, paths), fact_path, f"{work_dir}/rejects",
+    return ingest_feed_files(files.read_numbered_lines(spark, paths), fact_path, f"{work_dir}/rejects",
                              f"{work_dir}/audit")
 
 
+def remove_resent_loads(lines: DataFrame, fact_path: str) -> int:
+    """Take the rows of files that were delivered twice out of the fact table again; return how many.
+
+    ``lines`` are all delivered export files, as they were loaded. A file is a resend if an earlier-named one has
+    the same lines; one equal row goes for each row it loaded, which leaves one load of each delivery. The
+    table remembers which resends were undone, so running this again removes nothing more.
+    """
+    spark = lines.sparkSession
+    done = fact_table.removed_deliveries(spark, fact_path)
+    resent = sorted({r["feed_file"] for r in feed.resent_files(lines).select("feed_file").collect()} - done)
+    if not resent:
+        return 0
+    again = lines.where(F.col("feed_file").isin(resent))
+    return fact_table.remove_rows(feed.loadable_rows(feed.classify_lines(feed.feed_lines(again))), fact_path, resent)
+
+
+def onboard_export(spark: SparkSession, paths, table_path: str, mart_path: str, key: str = "code",
+                   threshold: float = 0.5, exclude: Sequence[str] = ("last_updated_t", "last_image_t")) -> DataFrame:
+    """From delimited export files with unknown columns to a published mart; returns the mart.
+
+    Column types are inferred from all values, and the features are the floating columns covered above
+    ``threshold``, without ``exclude``. Rows with all features present and finite as 32-bit floats are
+    appended to the feature table at ``table_path``, which is created if absent and from then on keeps its
+    columns: a later export is loaded by the columns chosen first. The mart holds all rows of the table:
+    ``key`` as text exactly as in the file, features and scaled_features (by sample standard deviation).
+    """
+    fields = files.read_fields(spark, paths, keep_text=(key,))
+    typed = files.with_types(fields, text=(key,))
+    schema = fact_table.stored_columns(spark, table_path)
+    if schema is None:
+        names = [r["column_name"] for r in choose_features(typed, threshold, [*exclude, key]).orderBy("ordinal").collect()]
+        if not names:
+            raise ValueError("no column of the export can serve as a feature")
+        schema = T.StructType([T.StructField(key, T.StringType())] + [T.StructField(c, T.FloatType()) for c in names])
+        fact_table.ensure_fact_table(spark, table_path, schema)
+    names = schema.names[1:]
+    rows = cast_features(drop_incomplete(typed.select(*[col(c) for c in (key, *names)]), names), names, "float")
+    fact_table.append_rows(rows.filter(all_finite(names)), table_path, schema=schema)
+    stored = fact_table.read_fact_table(spark, table_path, schema)
+    vectors = assemble(stored, names, keep=[key])
+    scaler = fit_scaler(stored, names)
+    write_mart(vectors.withColumn("scaled_features", scaler.scale(F.col("features"))), mart_path)
+    return read_mart(spark, mart_path)
+
+
 def build_feature_mart(facts: DataFrame, mart_path: str) -> tuple[DataFrame, Scaler]:
     """Fill, assemble and scale the fact table's rows and publish them as the mart.
 

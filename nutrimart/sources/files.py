@@ -9,12 +9,15 @@ gives the split's first line number, and that small table is joined back to the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nutrimart.functions.columns import blank_missing, col, is_decimal, is_integer_text
+from nutrimart.functions.columns import blank_missing, col, is_decimal, is_integer_text, split_fields, unquote
 from nutrimart.functions.joins import join_small
 from nutrimart.sources import feed
+from nutrimart.sources.records import read_records
 
 
 def read_numbered_lines(spark: SparkSession, paths) -> DataFrame:
@@ -53,17 +56,32 @@ def read_delimited(spark: SparkSession, paths) -> DataFrame:
     return feed.parse_feed(read_numbered_lines(spark, paths))
 
 
-def read_fields(spark: SparkSession, paths, sep: str = "\t") -> DataFrame:
-    """Every header column of delimited files as text, with missing-value tokens as NULL.
+def read_fields(spark: SparkSession, paths, sep: str = "\t", keep_text: Sequence[str] = ()) -> DataFrame:
+    """Every header column of delimited files as text, with missing-value tokens as NULL but in ``keep_text``.
 
-    Quoted fields may hold separators, doubled quotes and line breaks, so a file is read by one task:
-    deliver large exports as many files.
+    Values are bound by each file's own header, so files may order their columns differently or lack some;
+    columns that only some files have come last. A record with too few fields lacks the last ones. Quoted
+    fields may hold separators, doubled quotes and line breaks, and large files are read by many tasks.
     """
-    raw = spark.read.csv(
-        paths, sep=sep, header=True, quote='"', escape='"', multiLine=True,
-        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-    )
-    return raw.select(*[blank_missing(col(c)).alias(c) for c in raw.columns])
+    records = read_records(spark, paths, sep)
+    fields = F.transform(split_fields(F.col("text"), sep), unquote)
+    headers = records.where("first").select("file", fields.alias("header"))
+    layouts = headers.groupBy("header").count().orderBy(F.col("count").desc(), "header").collect()
+    for layout in layouts:
+        if len(set(layout["header"])) < len(layout["header"]):
+            raise ValueError(f"column names repeat: {layout['header']}")
+    names = list(dict.fromkeys(name for layout in layouts for name in layout["header"]))
+    if not names:
+        raise ValueError(f"no header in {paths}")
+    places = F.array(*[F.array_position("header", F.lit(name)).cast("int") for name in names])
+    data = join_small(records.where("not first").select("file", fields.alias("fields")), headers.select("file", places.alias("places")), "file")
+
+    def value(i: int, name: str) -> Column:
+        place = F.col("places")[i]
+        text = F.when(place > 0, F.try_element_at("fields", place))
+        return (text if name in keep_text else blank_missing(text)).alias(name)
+
+    return data.select(*[value(i, name) for i, name in enumerate(names)])
 
 
 def profile_fields(fields: DataFrame) -> DataFrame:
@@ -101,11 +119,15 @@ def profile_fields(fields: DataFrame) -> DataFrame:
     )
 
 
+def with_types(fields: DataFrame, text: Sequence[str] = ()) -> DataFrame:
+    """Text columns cast to the type that all their values fit; those in ``text`` stay text."""
+    types = {r["column_name"]: r["inferred_type"] for r in profile_fields(fields).collect()} | dict.fromkeys(text, "string")
+    return fields.select(*[col(c).try_cast(types[c]).alias(c) for c in fields.columns])
+
+
 def read_typed(spark: SparkSession, paths, sep: str = "\t") -> DataFrame:
     """Every header column of delimited files with the type that all its values fit."""
-    fields = read_fields(spark, paths, sep)
-    types = {r["column_name"]: r["inferred_type"] for r in profile_fields(fields).collect()}
-    return fields.select(*[col(c).try_cast(types[c]).alias(c) for c in fields.columns])
+    return with_types(read_fields(spark, paths, sep))
 
 
 def profile_export(spark: SparkSession, paths, sep: str = "\t") -> DataFrame:

@@ -2,7 +2,8 @@
 
 Every write goes to a version folder of its own inside the mart's folder, and its ``_SUCCESS`` marker
 comes last. Readers take the newest version that has one, so they see the old mart until the new one
-is whole, also if a write fails. Older versions stay until whoever runs the jobs removes them.
+is whole, also if a write fails. A complete new version then removes the ones before it that the same
+process has written. Versions of earlier runs stay until whoever runs the jobs removes them.
 """
 
 from __future__ import annotations
@@ -10,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutrimart.runtime import list_names, new_load_id, path_exists
+from nutrimart.runtime import list_names, new_load_id, path_exists, remove_made
 
 MARKER = "_SUCCESS"
 VERSION = "version-"
+#: Version folders that this process has written and not removed, by mart.
+_written: dict[str, list[str]] = {}
 
 
 class IncompleteMartError(RuntimeError):
@@ -21,9 +24,17 @@ class IncompleteMartError(RuntimeError):
 
 
 def write_mart(df: DataFrame, path: str) -> None:
-    """Replace the mart at ``path`` with ``df`` (never an append)."""
-    version = f"{path.rstrip('/')}/{VERSION}{new_load_id()}"
+    """Replace the mart at ``path`` with ``df`` (never an append).
+
+    Data read from a mart that this process wrote before is gone after its replacement, so store what
+    is still needed of it.
+    """
+    root = path.rstrip("/")
+    version = f"{root}/{VERSION}{new_load_id()}"
     df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(version)
+    for older in _written.pop(root, []):
+        remove_made(df.sparkSession, older)
+    _written[root] = [version]
 
 
 def read_mart(spark: SparkSession, path: str) -> DataFrame:

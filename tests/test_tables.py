@@ -2,8 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from nutrimart.plans import jobs
-from nutrimart.runtime import new_run_dir
-from nutrimart.schema import FACT_SCHEMA, FEATURES
+from nutrimart.runtime import list_names, new_run_dir
+from nutrimart.schema import EXPORT_FEATURES, FACT_SCHEMA, FEATURES
 from nutrimart.sources import fact_table, mart
 from tests.compare import multiset
 from tests.conftest import data_dir
@@ -105,3 +105,54 @@ def test_failed_mart_write_leaves_the_old_mart(spark):
     assert mart.read_mart(spark, path).count() == 3
     mart.write_mart(spark.range(5), path)
     assert mart.read_mart(spark, path).count() == 5
+
+
+def test_removed_rows_leave_other_equal_rows(spark):
+    path = f"{new_run_dir(spark, 'test-remove')}/facts"
+    batch, other = _facts(spark, 5), _facts(spark, 2)
+    old = fact_table.append_rows(batch.unionByName(other), path)
+    fact_table.append_rows(batch, path)
+    # Two of the three copies of rows 0 and 1, one more row than there is of row 4, and a row that is not there.
+    gone = other.unionByName(other).unionByName(batch.where("completeness = 4")).unionByName(batch.where("completeness = 4")).unionByName(batch.where("completeness = 4"))
+    absent = batch.where("completeness = 3").withColumn("salt_100g", F.lit(99.0))
+    assert fact_table.remove_rows(gone.unionByName(absent), path, ["x"]) == 6
+    want = other.unionByName(batch.where("completeness in (2, 3)")).unionByName(batch.where("completeness in (2, 3)"))
+    assert multiset(fact_table.read_fact_table(spark, path).collect()) == multiset(want.collect())
+    assert fact_table.removed_deliveries(spark, path) == {"x"} and old
+    fact_table.append_rows(batch, path)
+    assert fact_table.read_fact_table(spark, path).count() == 11
+    assert fact_table.remove_rows(batch, path) == 5 and fact_table.read_fact_table(spark, path).count() == 6
+
+
+def test_a_removal_that_fails_changes_nothing(spark, monkeypatch):
+    path = f"{new_run_dir(spark, 'test-remove-failure')}/facts"
+    fact_table.append_rows(_facts(spark, 5), path)
+    # The rows that stay are written, but the record that makes them count is not.
+    monkeypatch.setattr(type(spark), "createDataFrame", lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped")))
+    rows = fact_table.read_fact_table(spark, path).where("completeness = 1")
+    with pytest.raises(RuntimeError):
+        fact_table.remove_rows(rows, path)
+    assert fact_table.read_fact_table(spark, path).count() == 5
+
+
+def test_resent_loads_are_undone_once(spark):
+    run = new_run_dir(spark, "test-resent")
+    header = "\t".join(["code", *EXPORT_FEATURES])
+    row = lambda i: "\t".join([str(i), *[str(float(i))] * 10])
+    content = {"a": [header, row(1), row(1), row(2)], "b": [header, row(1)], "c": [header, row(1), row(1), row(2)]}
+    lines = spark.createDataFrame([(f, i, line) for f, text in content.items() for i, line in enumerate(text, 1)], "feed_file string, line_no int, line string")
+    fact_table.append_rows(_facts(spark), f"{run}/facts")
+    jobs.ingest_feed_files(lines, f"{run}/facts", f"{run}/rejects", f"{run}/audit")
+    assert jobs.remove_resent_loads(lines, f"{run}/facts") == 3
+    once = multiset(fact_table.read_fact_table(spark, f"{run}/facts").collect())
+    loaded = jobs.ingest_feed_files(lines.where("feed_file <> 'c'"), f"{run}/once", f"{run}/r", f"{run}/a")
+    assert once == multiset([*_facts(spark).collect(), *loaded.collect()])
+    assert jobs.remove_resent_loads(lines, f"{run}/facts") == 0
+    assert multiset(fact_table.read_fact_table(spark, f"{run}/facts").collect()) == once
+
+
+def test_a_complete_mart_removes_the_one_before(spark):
+    path = f"{new_run_dir(spark, 'test-mart-versions')}/mart"
+    mart.write_mart(spark.range(3), path)
+    mart.write_mart(spark.range(4), path)
+    assert len(list_names(spark, path)) == 1 and mart.read_mart(spark, path).count() == 4
