@@ -24,7 +24,9 @@ from xxhash import xxh64_intdigest
 #: How a text is cut before merging, as published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes that a task spends on remembering pre-tokens and their ids before it starts afresh.
-REMEMBERED = 96 << 20
+REMEMBERED = 48 << 20
+#: Texts that a task turns into numbers at a time.
+TEXTS_AT_ONCE = 500
 #: Pre-tokens of up to so many bytes are merged without a heap.
 SHORT = 48
 _MASK = (1 << 64) - 1
@@ -203,7 +205,7 @@ def encode(texts: DataFrame, tokenizer: Tokenizer, column: str = "text", to: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_text = shared.value.encoder()
-        for batch in batches:
+        for batch in _small(batches):
             yield _replace_last(batch, _lists([np.array(encode_text(t or ""), np.int32) for t in batch.columns[-1].to_pylist()]))
 
     return source.mapInArrow(run, source.withColumn(to, F.expr("array(0)")).schema)
@@ -223,6 +225,12 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer, column: str = "ids", to: st
     return source.mapInArrow(run, source.withColumn(to, F.lit(b"")).schema)
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
 def _replace_last(batch: pa.RecordBatch, *columns: pa.Array, names: tuple[str, ...] = ()) -> pa.RecordBatch:
     """The batch with other columns in place of its last one."""
     return pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names=[*batch.schema.names[:-1], *(names or batch.schema.names[-1:])])
@@ -246,7 +254,7 @@ def round_trip(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = shared.value
         encode_text = tokenizer.encoder()
-        for batch in batches:
+        for batch in _small(batches):
             ids, decoded = [], []
             for text in batch.columns[-1]:
                 found = encode_text(text.as_py() or "")
