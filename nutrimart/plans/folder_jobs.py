@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from nutrimart.functions.columns import col
 from nutrimart.functions.partitions import spread
 from nutrimart.operators import clean, kmeans, profile, stats, text
+from nutrimart.operators.history import product_history
 from nutrimart.operators.vectors import Scaler, as_ml_vector, assemble, fit_scaler, prepare_features
 from nutrimart.operators.vectors import scaler_stddevs as _scaler_stddevs
 from nutrimart.plans import jobs
@@ -61,6 +62,17 @@ def latest_product_per_code(spark, folder):
     return clean.latest_per_code(table(spark, folder, "products"))
 
 
+def build_product_history(spark, folder):
+    """Periods of unchanged features of every product."""
+    return product_history(table(spark, folder, "products"))
+
+
+def update_scaler_by_load(spark, folder):
+    """How far each export file moves the scaler of the fact table, from moments stored per load."""
+    facts = fact_table.read_fact_table(spark, f"{folder}/food_facts.parquet")
+    return jobs.follow_scaler(facts, table(spark, folder, "product_feed"), f"{new_run_dir(spark, 'scaler')}/moments")
+
+
 def impute_nutrients_by_category(spark, folder):
     """Nutrition facts of every product, gaps filled with the mean of the product's category."""
     p = table(spark, folder, "products").select("code", "categories_tags", *FEATURES)

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nutrimart.functions.columns import col
-from nutrimart.operators.clean import all_finite, cast_features, drop_incomplete, project
+from nutrimart.operators.clean import all_finite, cast_features, drop_incomplete, fill_missing, project
 from nutrimart.operators.kmeans import ClusterModel, fit_kmeans, sweep_k
+from nutrimart.operators.moments import MOMENTS, follow_loads, moments
 from nutrimart.operators.profile import choose_features
 from nutrimart.operators.vectors import Scaler, assemble, fit_scaler, prepare_features
 from nutrimart.schema import FEATURES
@@ -84,6 +85,28 @@ def remove_resent_loads(lines: DataFrame, fact_path: str) -> int:
     return fact_table.remove_rows(feed.loadable_rows(feed.classify_lines(feed.feed_lines(again))), fact_path, resent)
 
 
+def follow_scaler(facts: DataFrame, lines: DataFrame, moments_path: str) -> DataFrame:
+    """Keep the mart's scaler current as export files are loaded, and show how far each file moves it.
+
+    ``moments_path`` is a table of moments per load: the first run sums up ``facts``, the table's rows before
+    any of the files, and every run adds the files of ``lines`` that it doesn't know yet. Earlier loads are
+    never read again. To withdraw a file, take its moments out with ``fact_table.remove_rows``.
+    Returns one row for each file and feature, see ``moments.follow_loads``.
+    """
+    spark = facts.sparkSession
+    if fact_table.ensure_fact_table(spark, moments_path, MOMENTS):
+        before = moments(fill_missing(facts.select(*FEATURES), FEATURES, 0), F.lit(None).cast("string"))
+        fact_table.append_rows(before, moments_path, schema=MOMENTS)
+    known = fact_table.read_fact_table(spark, moments_path, MOMENTS).where("load is not null").select(F.col("load").alias("feed_file")).distinct()
+    new = lines.join(known, "feed_file", "left_anti")
+    rows = feed.classify_lines(feed.feed_lines(new)).filter(F.col("reason").isNull() & ~F.col("incomplete"))
+    # A file that adds no row has moments too: none.
+    every = new.select("feed_file").distinct().select(F.col("feed_file").alias("load"), F.explode(F.array(*map(F.lit, FEATURES))).alias("column_name"))
+    added = every.join(moments(rows, F.col("feed_file")), ["load", "column_name"], "left").na.fill(0, ["n"])
+    fact_table.append_rows(added, moments_path, schema=MOMENTS)
+    return follow_loads(fact_table.read_fact_table(spark, moments_path, MOMENTS)).where("load is not null").withColumnRenamed("load", "feed_file")
+
+
 def onboard_export(spark: SparkSession, paths, table_path: str, mart_path: str, key: str = "code",
                    threshold: float = 0.5, exclude: Sequence[str] = ("last_updated_t", "last_image_t")) -> DataFrame:
     """From delimited export files with unknown columns to a published mart; returns the mart.
