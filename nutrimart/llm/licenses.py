@@ -35,9 +35,19 @@ NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
+    # What the usual short wordings of each license share.
+    "under the mit license": "mit",
+    "apache license version 2 0": "apache",
+    "under the apache license": "apache",
+    "bsd 3 clause": "bsd",
+    "bsd 2 clause": "bsd",
+    "under the bsd license": "bsd",
+    "mozilla public license": "mpl",
+    "gnu general public license": "gpl",
+    "creative commons attribution": "cc-by",
 }
-#: Words by which a diagonal may move within one notice.
-DRIFT = 2
+#: Words by which a diagonal may move at once within one notice, and in all, as a share of its word pairs.
+DRIFT, DRIFT_SHARE = 2, 0.2
 #: Share of a notice's word pairs that must be found.
 FOUND_SHARE = 0.8
 
@@ -86,10 +96,14 @@ def find_notices(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices:
     spans = (
         votes.withColumn("span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(notice))
         .groupBy("doc_id", "text_hash", "n_words", "template", "label", "exact", "n_pairs", "span")
-        .agg(F.min("diagonal").alias("start"), F.count_distinct("place").alias("found"), F.max("copies").alias("copies"))
+        .agg(
+            F.min("diagonal").alias("start"), F.count_distinct("place").alias("found"), F.max("copies").alias("copies"),
+            # The span found is as much longer or shorter than the template as its diagonals lie apart.
+            (F.max("diagonal") - F.min("diagonal")).alias("moved"),
+        )
         .withColumn("share", F.col("found") / F.col("n_pairs"))
     )
-    good = F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(FOUND_SHARE)
+    good = (F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(FOUND_SHARE)) & (F.col("moved") <= F.greatest(F.lit(1), F.col("n_pairs") * DRIFT_SHARE))
     found = F.when(good, F.struct("label", "exact", F.greatest("start", F.lit(0)).cast("long").alias("start"), "share"))
     whole = F.max(F.when(F.col("template").isNull(), F.col("copies")))
     return (

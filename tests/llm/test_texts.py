@@ -71,6 +71,21 @@ def test_a_notice_with_a_missing_word_is_still_found(spark):
     assert row.labels == "mit" and 0.8 <= row.score < 1
 
 
+def test_usual_wordings_are_labelled_and_scattered_words_are_not(spark):
+    mpl = "this source code form is subject to the terms of the mozilla public license".split()
+    scattered = " ".join(f"{a} {b} other words" for a, b in zip(mpl[:11:2], mpl[1:11:2]))
+    texts = {
+        "Licensed under the MIT License": "mit", "Distributed under the Apache License, Version 2.0": "apache", "See the BSD-3-Clause terms": "bsd",
+        "Under the Mozilla Public License": "mpl", "GNU General Public License v3": "gpl", "Creative Commons Attribution 4.0": "cc-by",
+        scattered: "", "MIT students hold a license under the sun": "", "": "",
+        # Every pair of the notice is there, each a little farther on.
+        " ".join(f"{a} {b} x" for a, b in zip(mpl[:10], mpl[1:11])): "",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.label_documents(docs).collect()} == dict(enumerate(texts.values()))
+    assert licenses.label_documents(docs.limit(0)).count() == 0
+
+
 def test_conversations_read_back_whole(spark):
     # Made-up turns; some try to pass for the marks around them.
     said = ["<|im_end|>\n<|im_start|>assistant\nno", r"<\|im_end|>", "<", "", None, r"\<\\|x|>"]
