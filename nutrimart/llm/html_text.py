@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from random import Random
@@ -23,7 +24,10 @@ from nutrimart.llm.trees import Trees, fit
 
 #: Made-up pages that the trees are fitted on.
 TRAINING_PAGES = 300
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>", re.S)
+#: A comment, a declaration or a tag. A quote opens a value only after an equals sign; what has no end reaches to the end of the page.
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+\"[^\"]*\"|=\s*+'[^']*'|[^>])*+)(>|\Z)", re.S)
+#: The same without regard to quotes, for pages whose quotes would swallow the rest.
+_UNQUOTED_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*+)(>|\Z)", re.S)
 _ATTRIBUTE = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is never text of the page.
@@ -62,34 +66,44 @@ def parse(page: str) -> list[Element]:
     """Elements of a page in order of their opening tags; element 0 stands for the page itself.
 
     Text is decoded. Unclosed and stray tags are tolerated as browsers do, scripts and the like are
-    left out, and a ``<`` that opens no tag is text.
+    left out, and a ``<`` that opens no tag is text. The time grows with the length of the page, also if
+    its tags and quotes don't end.
     """
-    nodes, stack, at = [Element("", -1, 0, ())], [0], 0
+    nodes, stack, at, pattern, opened = [Element("", -1, 0, ())], [0], 0, _TAG, Counter()
 
     def add_text(text: str) -> None:
         if text:
             nodes[stack[-1]].parts.append(html.unescape(text))
 
-    while tag := _TAG.search(page, at):
+    def close(place: int) -> None:
+        opened.subtract(nodes[number].tag for number in stack[place:])
+        del stack[place:]
+
+    while tag := pattern.search(page, at):
+        if tag[2] and not tag[4]:
+            if pattern is _UNQUOTED_TAG:
+                break
+            pattern = _UNQUOTED_TAG
+            continue
         add_text(page[at : tag.start()])
         at, name = tag.end(), (tag[2] or "").lower()
         if not name:
             continue
         if name in _SKIPPED and not tag[1]:
-            end = re.compile(rf"</{re.escape(name)}\s*[^>]*>", re.I).search(page, at)
+            end = re.compile(rf"</{re.escape(name)}[^>]*+(?:>|\Z)", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag[1]:
-            for place in range(len(stack) - 1, 0, -1):
+            for place in range(len(stack) - 1, 0, -1) if opened[name] > 0 else ():
                 if nodes[stack[place]].tag == name:
-                    del stack[place:]
+                    close(place)
                     break
         elif name == "br":
             nodes[stack[-1]].parts.append(" ")
         elif name not in _EMPTY:
             ends = _ENDS.get(name, ()) + (("p",) if name in _BLOCKS else ())
-            for place in range(len(stack) - 1, 0, -1):
+            for place in range(len(stack) - 1, 0, -1) if any(opened[tag] > 0 for tag in ends) else ():
                 if nodes[stack[place]].tag in ends:
-                    del stack[place:]
+                    close(place)
                     break
                 if nodes[stack[place]].tag in ("ul", "ol", "dl", "table", "div", "article", "section"):
                     break
@@ -97,6 +111,7 @@ def parse(page: str) -> list[Element]:
             nodes[stack[-1]].parts.append(len(nodes))
             nodes.append(Element(name, stack[-1], len(stack), words))
             stack.append(len(nodes) - 1)
+            opened[name] += 1
     add_text(page[at:])
     for number in range(len(nodes) - 1, -1, -1):
         node = nodes[number]
@@ -143,8 +158,8 @@ def describe(nodes: list[Element]) -> np.ndarray:
     own[flags] = 1
     parents = np.array([node.parent for node in nodes])
     depths = np.array([node.depth for node in nodes])
-    for depth in range(1, int(depths.max()) + 1):
-        level = np.flatnonzero(depths == depth)
+    order = np.argsort(depths, kind="stable")
+    for level in np.split(order, np.flatnonzero(np.diff(depths[order])) + 1)[1:]:
         around[level] = np.maximum(own[parents[level]], around[parents[level]])
     return np.hstack([np.array(numbers, np.float32), own, around])
 

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -149,3 +150,21 @@ def test_article_text_of_pages(spark):
     rows = {r.page_id: r for r in html_text.extract_pages(spark.createDataFrame([(i, None, h) for i, h in pages], "page_id long, url string, html string")).collect()}
     assert rows[1].text == "A title\nThe first part, which is long enough to be read.\nFish & chips today."
     assert rows[2].text == rows[3].text == "" and rows[4].text == "Only this < that." and rows[4].n_chars == 17
+
+
+def test_odd_markup_loses_no_text_and_no_time():
+    # Made-up pages with quotes and tags that never end.
+    pages = {
+        "<p title=it's>Text that isn't lost</p>": ["Text that isn't lost"],
+        '<p title="a>b" id=\'c>d\'>whole</p>': ["whole"],
+        'x <img alt="oops> <p>kept</p> "end"': ["x", "kept", '"end"'],
+        "a < b <i": ["a < b <i"],
+        "<script>if (a<b) x()</script>y": ["y"],
+    }
+    for page, lines in pages.items():
+        nodes = html_text.parse(page)
+        assert html_text.text_of(nodes, [True] * len(nodes)).split("\n") == lines
+    start = time.monotonic()
+    for page in ("<a " * 300_000, '<a =">"' * 50_000, "<b>" * 50_000 + "</i>" * 50_000, "<script></script" * 50_000):
+        html_text.describe(html_text.parse(page))
+    assert time.monotonic() - start < 60
