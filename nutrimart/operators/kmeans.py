@@ -84,6 +84,34 @@ class ClusterModel:
         )
 
 
+    def renumbered(self, numbers: Sequence[int]) -> "ClusterModel":
+        """The same clusters, cluster i under the number ``numbers[i]``.
+
+        A number below the highest that no cluster gets has its centre at infinity, so no row comes to it.
+        """
+        centres = dict(zip(numbers, self.centres))
+        nowhere = (math.inf,) * len(self.centres[0])
+        return ClusterModel(tuple(centres.get(i, nowhere) for i in range(max(centres) + 1)))
+
+
+def stable_numbers(overlap: dict[tuple[int, int], int], k: int) -> tuple[int, ...]:
+    """A number below ``k`` for each new cluster, so that the most rows keep the number of their old cluster.
+
+    ``overlap`` has the rows for each (old, new) pair of clusters. All sets of taken numbers are followed, so the time
+    doubles with each cluster: meant for up to 15 or so.
+    """
+    best: dict[int, tuple[int, tuple[int, ...]]] = {0: (0, ())}
+    for new in range(k):
+        longer: dict[int, tuple[int, tuple[int, ...]]] = {}
+        for taken, (rows, numbers) in best.items():
+            for number in range(k):
+                if not taken >> number & 1:
+                    option = (rows + overlap.get((number, new), 0), (*numbers, number))
+                    longer[taken | 1 << number] = max(longer.get(taken | 1 << number, option), option)
+        best = longer
+    return best[(1 << k) - 1][1]
+
+
 def fit_kmeans(df: DataFrame, k: int, vector_col: str = "scaled_features", seed: int = 42,
                max_iter: int = 20, tol: float = 1e-4, ml_vector_col: str | None = None) -> ClusterModel:
     """Fit k-means (Euclidean) on an array<double> column; fewer than k distinct points give fewer centres.

@@ -73,6 +73,11 @@ def update_scaler_by_load(spark, folder):
     return jobs.follow_scaler(facts, table(spark, folder, "product_feed"), f"{new_run_dir(spark, 'scaler')}/moments")
 
 
+def profile_feed_to_date(spark, folder):
+    """Profile of all export files delivered so far, after each of them, from summaries stored per file."""
+    return jobs.follow_profile(table(spark, folder, "product_feed"), f"{new_run_dir(spark, 'profiles')}/profiles")
+
+
 def impute_nutrients_by_category(spark, folder):
     """Nutrition facts of every product, gaps filled with the mean of the product's category."""
     p = table(spark, folder, "products").select("code", "categories_tags", *FEATURES)
@@ -530,6 +535,13 @@ def publish_cluster_model(spark, folder, k: int = 3):
     return models.describe_model(spark, path)
 
 
+def build_decorrelated_mart(spark, folder):
+    """Mart of uncorrelated components, so that energy and salt, each stored in two units, count once."""
+    run = new_run_dir(spark, "components")
+    mart, _ = jobs.build_feature_mart(fact_table.read_fact_table(spark, f"{folder}/food_facts.parquet"), f"{run}/mart")
+    return jobs.build_decorrelated_mart(mart, f"{run}/components")
+
+
 # ---- arrivals -------------------------------------------------------------------------------
 
 

@@ -16,12 +16,14 @@ from pyspark.sql import types as T
 
 from nutrimart.functions.columns import col
 from nutrimart.operators.clean import all_finite, cast_features, drop_incomplete, fill_missing, project
-from nutrimart.operators.kmeans import ClusterModel, fit_kmeans, sweep_k
+from nutrimart.operators.components import fit_components
+from nutrimart.operators.kmeans import ClusterModel, fit_kmeans, stable_numbers, sweep_k
 from nutrimart.operators.moments import MOMENTS, follow_loads, moments
 from nutrimart.operators.profile import choose_features
+from nutrimart.operators.sketches import PROFILES, profile_to_date, summaries
 from nutrimart.operators.vectors import Scaler, assemble, fit_scaler, prepare_features
 from nutrimart.schema import FEATURES
-from nutrimart.sources import fact_table, feed, files
+from nutrimart.sources import fact_table, feed, files, models
 from nutrimart.sources.mart import read_mart, write_mart
 
 
@@ -107,6 +109,26 @@ def follow_scaler(facts: DataFrame, lines: DataFrame, moments_path: str) -> Data
     return follow_loads(fact_table.read_fact_table(spark, moments_path, MOMENTS)).where("load is not null").withColumnRenamed("load", "feed_file")
 
 
+def follow_profile(lines: DataFrame, profiles_path: str) -> DataFrame:
+    """Profile all export files delivered so far after each of them, in order of their names.
+
+    ``profiles_path`` is a table of summaries per file and column. Every run adds the files of ``lines`` that it
+    doesn't know yet and never reads earlier ones again; ``sketches.profile_stored`` profiles any set of them.
+    Returns feed_file, column_name, n_rows, n_present, est_distinct and est_median; a file without readable rows
+    repeats the figures before it.
+    """
+    spark = lines.sparkSession
+    fact_table.ensure_fact_table(spark, profiles_path, PROFILES)
+    known = fact_table.read_fact_table(spark, profiles_path, PROFILES).select(F.col("load").alias("feed_file")).distinct()
+    new = lines.join(known, "feed_file", "left_anti")
+    rows = feed.parse_feed(new).drop("line_no")
+    names = [c for c in rows.columns if c != "feed_file"]
+    every = new.select(F.col("feed_file").alias("load")).distinct().withColumn("column_name", F.explode(F.array(*map(F.lit, names))))
+    added = every.join(summaries(rows, "feed_file", names), ["load", "column_name"], "left").na.fill(0, ["n_rows", "n_present"])
+    fact_table.append_rows(added, profiles_path, schema=PROFILES)
+    return profile_to_date(fact_table.read_fact_table(spark, profiles_path, PROFILES)).withColumnRenamed("load", "feed_file")
+
+
 def onboard_export(spark: SparkSession, paths, table_path: str, mart_path: str, key: str = "code",
                    threshold: float = 0.5, exclude: Sequence[str] = ("last_updated_t", "last_image_t")) -> DataFrame:
     """From delimited export files with unknown columns to a published mart; returns the mart.
@@ -148,6 +170,41 @@ def build_feature_mart(facts: DataFrame, mart_path: str) -> tuple[DataFrame, Sca
     return read_mart(facts.sparkSession, mart_path), scaler
 
 
+def build_decorrelated_mart(mart: DataFrame, path: str, share: float = 0.99) -> DataFrame:
+    """Publish a mart of uncorrelated components from the scaled vectors of ``mart``; returns it.
+
+    Each row keeps its ten features and gets its coordinates on the components that hold ``share`` of the variance.
+    """
+    found = fit_components(mart, "scaled_features", len(FEATURES), share)
+    write_mart(mart.select(*FEATURES, found.of(F.col("scaled_features")).alias("components")), path)
+    return read_mart(mart.sparkSession, path)
+
+
+def publish_model(mart: DataFrame, scaler: Scaler, path: str, k: int = 3, seed: int = 42) -> None:
+    """Fit k-means on a mart and store it with the mart's scaler as one model."""
+    models.write_model(mart.sparkSession, scaler, fit_mart_model(mart, k, seed), path)
+
+
+def retrain_model(lines: DataFrame, fact_path: str, mart_path: str, model_path: str, work_dir: str, k: int = 3, seed: int = 42) -> DataFrame:
+    """Load new export files, rebuild the mart and refit the model at ``model_path``, keeping its cluster numbers.
+
+    The new clusters are numbered so that as many rows as possible keep their number. Returns how the rows of the
+    new mart moved: old_cluster, new_cluster and n_rows, for the pairs that have rows.
+    """
+    spark = lines.sparkSession
+    old_scaler, old = models.read_model(spark, model_path)
+    ingest_feed_files(lines, fact_path, f"{work_dir}/rejects", f"{work_dir}/audit")
+    mart, scaler = build_feature_mart(fact_table.read_fact_table(spark, fact_path), mart_path)
+    new = fit_mart_model(mart, k, seed)
+    vectors = mart.select("scaled_features", old_scaler.scale(F.col("features")).alias("old_features"))
+    both = new.assign(old.assign(vectors, "old_features", "old_cluster", "old_distance"), "scaled_features", "new_cluster", "new_distance")
+    moves = both.groupBy("old_cluster", "new_cluster").count().collect()
+    numbers = stable_numbers({(r["old_cluster"], r["new_cluster"]): r["count"] for r in moves}, max(k, old.k, new.k))
+    models.write_model(spark, scaler, new.renumbered(numbers), model_path)
+    rows = [(r["old_cluster"], numbers[r["new_cluster"]], r["count"]) for r in moves]
+    return spark.createDataFrame(rows, "old_cluster int, new_cluster int, n_rows bigint")
+
+
 def cluster_mart(spark: SparkSession, mart_path: str, ks: Iterable[int] = range(2, 10), seed: int = 42) -> DataFrame:
     """k-means sweep over a published mart: k, silhouette, cost."""
     return sweep_k(read_mart(spark, mart_path), ks, "scaled_features", seed)
