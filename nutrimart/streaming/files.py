@@ -7,6 +7,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from nutrimart.operators.text import split_words
 from nutrimart.plans.jobs import ingest_feed_files
@@ -22,12 +23,17 @@ FEED_SCHEMA = T.StructType(
 )
 
 
+def _waiting(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+
+
 def stream_ingest_feed(spark: SparkSession, landing: str, fact_path: str, work_dir: str,
-                       checkpoint: str, files_per_batch: int = 1, label: str = "feed") -> DataFrame:
+                       checkpoint: str, files_per_batch: int | None = None, label: str = "feed") -> DataFrame:
     """Load export files into the fact table as they land, exactly once per file.
 
     Each landed Parquet file holds the lines of delivered export files (feed_file, line_no, line),
-    whole files only, so a micro-batch always sees each file with its header. Every micro-batch
+    whole files only, so a micro-batch always sees each file with its header. A micro-batch takes every
+    waiting file unless ``files_per_batch`` limits it; files of one name that landed apart stay apart. It
     is loaded by the batch ingest rules under the load id ``<label>-<stream>-<batch id>``, where the
     stream is known by its checkpoint folder: a replay after a failure replaces that load rather than
     adding it twice, and several streams can share a fact table. Rejected lines and per-file counts go
@@ -35,7 +41,7 @@ def stream_ingest_feed(spark: SparkSession, landing: str, fact_path: str, work_d
     Returns every row this stream has appended.
     """
     prefix = f"{label}-{sha256(checkpoint.rstrip('/').encode()).hexdigest()[:12]}-"
-    stream = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    stream = _waiting(spark, files_per_batch).schema(FEED_SCHEMA).parquet(landing).select("*", F.col("_metadata.file_path").alias("landed"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
         ingest_feed_files(
@@ -57,9 +63,9 @@ def stream_ingest_feed(spark: SparkSession, landing: str, fact_path: str, work_d
 
 
 def stream_word_count(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int | None = 1) -> DataFrame:
     """Running plain word counts over text files as they land; totals are checkpointed state."""
-    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(landing)
+    lines = _waiting(spark, files_per_batch).text(landing)
     counts = lines.select(F.explode(split_words(F.col("value"))).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("count")
     )

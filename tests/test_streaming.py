@@ -1,8 +1,13 @@
 import shutil
+from datetime import datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from nutrimart.operators.kmeans import ClusterModel
+from nutrimart.operators.vectors import Scaler
 from nutrimart.runtime import new_run_dir
+from nutrimart.schema import EXPORT_FEATURES, FEATURES
 from nutrimart.sources import fact_table
 from nutrimart.streaming import arrivals, files
 from tests.compare import multiset
@@ -89,10 +94,6 @@ def test_upsert_stopped_while_replacing_a_bucket_recovers(spark, tmp_path):
 
 
 def test_assignment_stream_equals_batch_and_restart_adds_nothing(spark):
-    from nutrimart.operators.kmeans import ClusterModel
-    from nutrimart.operators.vectors import Scaler
-    from nutrimart.schema import FEATURES
-
     table = spark.read.parquet(f"{data_dir('odd')}/feature_arrivals.parquet")
     run = new_run_dir(spark, "test-assign")
     table.repartition("file_name").write.partitionBy("file_name").parquet(f"{run}/landing")
@@ -104,3 +105,28 @@ def test_assignment_stream_equals_batch_and_restart_adds_nothing(spark):
     batch = model.assign(batch_input, "scaled_features").select("arrival_id", "file_name", "code", "prediction")
     assert multiset(first) == multiset(again) == multiset(batch.collect())
     assert len(first) == table.count()
+
+
+def _batches(checkpoint):
+    return len([f for f in Path(checkpoint, "commits").iterdir() if f.name.isdigit()])
+
+
+def test_waiting_export_files_are_loaded_in_one_micro_batch_each_by_its_own_header(spark, tmp_path):
+    names = [EXPORT_FEATURES, EXPORT_FEATURES[::-1]]
+    for header in names:
+        values = [str(EXPORT_FEATURES.index(c)) for c in header]
+        rows = [("again.csv", i + 1, "\t".join(line)) for i, line in enumerate([header, values])]
+        spark.createDataFrame(rows, files.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+    got = files.stream_ingest_feed(spark, f"{tmp_path}/landing", f"{tmp_path}/facts", str(tmp_path), f"{tmp_path}/ck").collect()
+    assert [tuple(r) for r in got] == [tuple(map(float, range(10)))] * 2 and _batches(tmp_path / "ck") == 1
+
+
+def _deliver(spark, landing, rows):
+    """Land (arrival_id, file_name, day of arrival, hour of the edit, code), a file for each name."""
+    day = lambda n, hour=0: datetime(2026, 7, n, hour, tzinfo=timezone.utc)
+    full = [(i, name, day(arrived), day(1, hour), code, *[1.0] * 10) for i, name, arrived, hour, code in rows]
+    spark.createDataFrame(full, arrivals.ARRIVAL_SCHEMA).repartition("file_name").write.mode("append").partitionBy("file_name").parquet(landing)
+
+
+DELIVERIES = [(1, "c", 4, 9, "late"), (1, "a", 2, 5, "first"), (1, "b", 3, 7, "late"), (2, "b", 3, 5, "first"), (3, "c", 4, 5, "third")]
+AGAIN = [(2, "d", 5, 8, "late"), (4, "d", 5, 8, "new")]
