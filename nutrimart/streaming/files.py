@@ -63,8 +63,8 @@ def stream_ingest_feed(spark: SparkSession, landing: str, fact_path: str, work_d
 
 
 def stream_word_count(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
-                      files_per_batch: int | None = 1) -> DataFrame:
-    """Running plain word counts over text files as they land; totals are checkpointed state."""
+                      files_per_batch: int | None = None) -> DataFrame:
+    """Running plain word counts over text files as they land, all that wait in one micro-batch; totals are checkpointed state."""
     lines = _waiting(spark, files_per_batch).text(landing)
     counts = lines.select(F.explode(split_words(F.col("value"))).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("count")

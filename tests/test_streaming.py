@@ -111,6 +111,15 @@ def _batches(checkpoint):
     return len([f for f in Path(checkpoint, "commits").iterdir() if f.name.isdigit()])
 
 
+def test_waiting_text_files_are_counted_in_one_micro_batch(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(5):
+        (landing / f"{i}.txt").write_text("figs kale")
+    got = files.stream_word_count(spark, str(landing), f"{tmp_path}/out", f"{tmp_path}/ck").collect()
+    assert {r.word: r["count"] for r in got} == {"figs": 5, "kale": 5} and _batches(tmp_path / "ck") == 1
+
+
 def test_waiting_export_files_are_loaded_in_one_micro_batch_each_by_its_own_header(spark, tmp_path):
     names = [EXPORT_FEATURES, EXPORT_FEATURES[::-1]]
     for header in names:
