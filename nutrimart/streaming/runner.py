@@ -3,7 +3,8 @@
 Jobs run with ``availableNow``: each run processes every file that landed since the last run and
 stops, and the checkpoint records progress so a restart neither repeats nor skips a file. Append
 results go to Spark's Parquet file sink, whose commit log makes each micro-batch visible exactly
-once; full results (complete output mode) replace a result table on every micro-batch.
+once; full results (complete output mode) replace a result table on every micro-batch; rows of update
+mode are added to a table, in a folder for each micro-batch.
 """
 
 from __future__ import annotations
@@ -55,6 +56,22 @@ def run_complete(stream: DataFrame, table_path: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def run_update(stream: DataFrame, table_path: str, checkpoint: str) -> None:
+    """Add what each micro-batch gives in update mode to ``table_path``; a replayed one replaces its own rows."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+
+    query = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(add)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
 def run_batches(stream: DataFrame, handle, checkpoint: str) -> None:
     """Hand each micro-batch and its id to ``handle``; it must be idempotent per batch id."""
     query = (

@@ -139,3 +139,12 @@ def _deliver(spark, landing, rows):
 
 DELIVERIES = [(1, "c", 4, 9, "late"), (1, "a", 2, 5, "first"), (1, "b", 3, 7, "late"), (2, "b", 3, 5, "first"), (3, "c", 4, 5, "third")]
 AGAIN = [(2, "d", 5, 8, "late"), (4, "d", 5, 8, "new")]
+
+
+def test_first_deliveries_from_one_micro_batch_of_many_files(spark, tmp_path):
+    run = lambda: arrivals.dedup_arrivals(spark, f"{tmp_path}/landing", f"{tmp_path}/out", f"{tmp_path}/ck").collect()
+    _deliver(spark, f"{tmp_path}/landing", DELIVERIES)
+    assert sorted((r.arrival_id, r.file_name, r.code) for r in run()) == [(1, "a", "first"), (2, "b", "first"), (3, "c", "third")]
+    _deliver(spark, f"{tmp_path}/landing", AGAIN)
+    assert sorted((r.arrival_id, r.file_name) for r in run()) == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
+    assert _batches(tmp_path / "ck") == 2
