@@ -148,3 +148,12 @@ def test_first_deliveries_from_one_micro_batch_of_many_files(spark, tmp_path):
     _deliver(spark, f"{tmp_path}/landing", AGAIN)
     assert sorted((r.arrival_id, r.file_name) for r in run()) == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
     assert _batches(tmp_path / "ck") == 2
+
+
+def test_hourly_arrivals_take_a_backlog_at_once_and_go_on(spark, tmp_path):
+    run = lambda: arrivals.hourly_arrivals(spark, f"{tmp_path}/landing", f"{tmp_path}/out", f"{tmp_path}/ck").collect()
+    _deliver(spark, f"{tmp_path}/landing", DELIVERIES)
+    assert [(r.n_arrivals, r.n_codes) for r in run()] == [(3, 2)]
+    _deliver(spark, f"{tmp_path}/landing", AGAIN)
+    assert sorted((r.n_arrivals, r.n_codes) for r in run()) == [(1, 1), (3, 2)]
+    assert _batches(tmp_path / "ck" / "arrivals") == 2
