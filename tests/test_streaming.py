@@ -157,3 +157,13 @@ def test_hourly_arrivals_take_a_backlog_at_once_and_go_on(spark, tmp_path):
     _deliver(spark, f"{tmp_path}/landing", AGAIN)
     assert sorted((r.n_arrivals, r.n_codes) for r in run()) == [(1, 1), (3, 2)]
     assert _batches(tmp_path / "ck" / "arrivals") == 2
+
+
+def test_cluster_counts_take_a_backlog_at_once_and_go_on(spark, tmp_path):
+    scaler, model = Scaler(tuple(FEATURES), (1.0,) * 10), ClusterModel(((0.0,) * 10, (1.0,) * 10))
+    run = lambda: arrivals.cluster_counts(spark, f"{tmp_path}/landing", f"{tmp_path}/out", f"{tmp_path}/ck", scaler, model).collect()
+    _deliver(spark, f"{tmp_path}/landing", DELIVERIES)
+    assert sorted((r.day.day, r.prediction, r.n_arrivals) for r in run()) == [(2, 1, 1), (3, 1, 1), (4, 1, 1)]
+    _deliver(spark, f"{tmp_path}/landing", AGAIN)
+    assert sorted((r.day.day, r.n_arrivals) for r in run()) == [(2, 1), (3, 1), (4, 1), (5, 1)]
+    assert _batches(tmp_path / "ck" / "counts") == 2
