@@ -1,8 +1,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from nutrimart.operators import kmeans
+from nutrimart.operators.kmeans import ClusterModel, score_many, silhouette
 from nutrimart.operators.vectors import assemble, fit_scaler, prepare_features
 
 
@@ -149,3 +151,13 @@ def test_best_fit_takes_the_number_of_separate_groups(spark):
     rows = [([x + i / 100, y - i / 100],) for x, y in ((0.0, 0.0), (50.0, 0.0), (0.0, 80.0), (60.0, 70.0)) for i in range(12)]
     k, model = kmeans.best_fit(spark.createDataFrame(rows, "scaled_features array<double>"), range(2, 7))
     assert k == model.k == 4
+
+
+def test_many_models_are_scored_as_each_alone(spark):
+    vectors = spark.range(600).select(F.array(*[F.pmod(F.xxhash64("id", F.lit(j)), F.lit(997)).cast("double") for j in range(10)]).alias("v"))
+    points = [tuple(r["v"]) for r in vectors.limit(40).collect()]
+    models = {k: ClusterModel(tuple(points[:k])) for k in (1, 2, 9, 40)}
+    for k, score, cost, n_rows in score_many(vectors, models, "v", 10):
+        assigned = models[k].assign(vectors, "v")
+        alone = silhouette(assigned, "v", "prediction").first()["silhouette"] if k > 1 else None
+        assert n_rows == 600 and score == pytest.approx(alone) and cost == pytest.approx(assigned.agg(F.sum("distance_sq")).first()[0])
