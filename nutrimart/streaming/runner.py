@@ -9,6 +9,8 @@ mode are added to a table, in a folder for each micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,11 +58,15 @@ def run_complete(stream: DataFrame, table_path: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def run_update(stream: DataFrame, table_path: str, checkpoint: str) -> None:
-    """Add what each micro-batch gives in update mode to ``table_path``; a replayed one replaces its own rows."""
+def run_update(stream: DataFrame, table_path: str, checkpoint: str,
+               summed_up: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Add what each micro-batch gives in update mode to ``table_path``; a replayed one replaces its own rows.
+
+    ``summed_up`` may reduce a micro-batch's rows to partial results, to be put together when the table is read.
+    """
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+        summed_up(batch).write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
 
     query = (
         stream.writeStream.outputMode("update")

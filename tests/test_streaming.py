@@ -169,6 +169,13 @@ def test_cluster_counts_take_a_backlog_at_once_and_go_on(spark, tmp_path):
     assert _batches(tmp_path / "ck" / "counts") == 2
 
 
+def test_counts_keep_no_state_but_the_arrivals_seen(spark, tmp_path):
+    """Each operator with state opens a store for every shuffle partition, which takes most of a small run's time."""
+    _deliver(spark, f"{tmp_path}/landing", DELIVERIES)
+    arrivals.hourly_arrivals(spark, f"{tmp_path}/landing", f"{tmp_path}/hours", f"{tmp_path}/ck-hours")
+    assert len(list((tmp_path / "ck-hours").glob("**/state/[0-9]*"))) == 1
+
+
 def test_watermarked_counts_of_a_long_backlog_take_few_micro_batches(spark, tmp_path):
     _deliver(spark, f"{tmp_path}/landing", [(i, f"{i}", 2, i, "x") for i in range(12)])
     got = arrivals.hourly_arrivals_watermarked(spark, f"{tmp_path}/landing", f"{tmp_path}/out", f"{tmp_path}/ck", "20 hours", most_batches=3)
