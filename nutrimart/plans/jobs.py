@@ -22,6 +22,7 @@ from nutrimart.operators.moments import MOMENTS, follow_loads, moments
 from nutrimart.operators.profile import choose_features
 from nutrimart.operators.sketches import PROFILES, profile_to_date, summaries
 from nutrimart.operators.vectors import Scaler, assemble, fit_scaler, prepare_features
+from nutrimart.runtime import new_run_dir, remove_made
 from nutrimart.schema import FEATURES
 from nutrimart.sources import fact_table, feed, files, models
 from nutrimart.sources.mart import read_mart, write_mart
@@ -139,7 +140,10 @@ def onboard_export(spark: SparkSession, paths, table_path: str, mart_path: str,
     columns: a later export is loaded by the columns chosen first. The mart holds all rows of the table:
     ``key`` as text exactly as in the file, features and scaled_features (by sample standard deviation).
     """
-    fields = files.read_fields(spark, paths, keep_text=(key,))
+    # The text is split once, for the profile, the choice of columns and the load.
+    split = new_run_dir(spark, "export-fields")
+    files.read_fields(spark, paths, keep_text=(key,)).write.parquet(split)
+    fields = spark.read.parquet(split)
     typed = files.with_types(fields, text=(key,))
     schema = fact_table.stored_columns(spark, table_path)
     if schema is None:
@@ -151,6 +155,7 @@ def onboard_export(spark: SparkSession, paths, table_path: str, mart_path: str,
     names = schema.names[1:]
     rows = cast_features(drop_incomplete(typed.select(*[col(c) for c in (key, *names)]), names), names, "float")
     fact_table.append_rows(rows.filter(all_finite(names)), table_path, schema=schema)
+    remove_made(spark, split)
     stored = fact_table.read_fact_table(spark, table_path, schema)
     vectors = assemble(stored, names, keep=[key])
     scaler = fit_scaler(stored, names)

@@ -126,3 +126,23 @@ def test_onboarding_chooses_columns_and_keeps_them(spark, tmp_path):
     for j in range(2):
         spread = statistics.stdev(f[j] for f in want.values())
         assert all(r.scaled_features[j] == pytest.approx(r.features[j] / spread) for r in grown.values())
+
+
+def test_onboarding_splits_the_text_once(spark, tmp_path, monkeypatch):
+    from nutrimart.plans import jobs
+
+    read_fields, split = files.read_fields, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            split.add(batch.num_rows)
+            yield batch
+
+    def read(*args, **options):
+        fields = read_fields(*args, **options)
+        return fields.mapInArrow(counted, fields.schema)
+
+    monkeypatch.setattr(files, "read_fields", read)
+    (tmp_path / "export.tsv").write_text("code\tfat\n1\t1.5\n2\t2.5\n3\t4.5\n")
+    assert jobs.onboard_export(spark, str(tmp_path / "export.tsv"), f"{tmp_path}/features", f"{tmp_path}/mart").count() == 3
+    assert split.value == 3
