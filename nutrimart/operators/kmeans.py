@@ -343,19 +343,29 @@ def score_many(df: DataFrame, models: dict[int, ClusterModel], vector_col: str,
     return results
 
 
+def _fit_and_score(df: DataFrame, ks: Sequence[int], vector_col: str, seed: int, max_iter: int = 20, tol: float = 1e-4,
+                   parallelism: int = 4) -> tuple[dict[int, ClusterModel], list[tuple]]:
+    """The models for ``ks`` and their scores (see ``score_many``); the vectors are persisted once for all fits."""
+    vectors = df.select(vector_col, as_ml_vector(vector_col).alias("__ml")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        first = vectors.select(F.size(vector_col).alias("d")).first()
+        if first is None:
+            raise ValueError("cannot cluster an empty table")
+        models = fit_many(vectors, ks, vector_col, seed, max_iter, tol, parallelism, ml_vector_col="__ml")
+        return models, score_many(vectors.select(vector_col), models, vector_col, int(first["d"]))
+    finally:
+        vectors.unpersist()
+
+
 def best_fit(df: DataFrame, ks: Iterable[int] = range(2, 10), vector_col: str = "scaled_features",
              seed: int = 42) -> tuple[int, ClusterModel]:
     """The k with the highest silhouette, ties to the smaller k, and its model.
 
-    Without any silhouette (all rows in one place) the smallest k is taken. ``df`` is read by every
-    fit, so it should be a stored table.
+    Without any silhouette (all rows in one place) the smallest k is taken.
     """
     ks = sorted(ks)
-    first = df.select(F.size(vector_col).alias("d")).first()
-    if first is None:
-        raise ValueError("cannot cluster an empty table")
-    models = fit_many(df, ks, vector_col, seed)
-    scores = {k: score for k, score, _, _ in score_many(df.select(vector_col), models, vector_col, int(first["d"]))}
+    models, results = _fit_and_score(df, ks, vector_col, seed)
+    scores = {k: score for k, score, _, _ in results}
     best = max(ks, key=lambda k: (scores[k] is not None, scores[k] or 0.0, -k))
     return best, models[best]
 
@@ -365,22 +375,8 @@ def sweep_k(df: DataFrame, ks: Iterable[int] = range(2, 10), vector_col: str = "
             with_rows: bool = False) -> DataFrame:
     """Fit, assign and score k-means for each k: k, silhouette (NULL for one cluster), cost.
 
-    The vectors are persisted once for all fits and released afterwards; scores are computed on
-    the training rows. ``with_rows`` adds n_rows, the number of rows clustered.
+    Scores are computed on the training rows. ``with_rows`` adds n_rows, the number of rows clustered.
     """
-    ks = list(ks)
-    vectors = spread(df.select(vector_col)).select(
-        vector_col, as_ml_vector(vector_col).alias("__ml")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        first = vectors.select(F.size(vector_col).alias("d")).first()
-        if first is None:
-            raise ValueError("cannot cluster an empty table")
-        d = int(first["d"])
-        models = fit_many(vectors, ks, vector_col, seed, max_iter, tol, parallelism, ml_vector_col="__ml")
-        results = score_many(vectors.select(vector_col), models, vector_col, d)
-        schema = "k int, silhouette double, cost double, n_rows bigint"
-        out = df.sparkSession.createDataFrame(results, schema)
-        return out if with_rows else out.drop("n_rows")
-    finally:
-        vectors.unpersist()
+    _, results = _fit_and_score(spread(df.select(vector_col)), list(ks), vector_col, seed, max_iter, tol, parallelism)
+    out = df.sparkSession.createDataFrame(results, "k int, silhouette double, cost double, n_rows bigint")
+    return out if with_rows else out.drop("n_rows")

@@ -153,6 +153,19 @@ def test_best_fit_takes_the_number_of_separate_groups(spark):
     assert k == model.k == 4
 
 
+def test_best_fit_computes_its_vectors_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.createDataFrame([([float(i % 3 * 100), i / 10],) for i in range(60)], "v array<double>")
+    kmeans.best_fit(rows.repartition(2).mapInPandas(counted, "v array<double>"), range(2, 5), "v")
+    assert computed.value == 60
+
+
 def test_many_models_are_scored_as_each_alone(spark):
     vectors = spark.range(600).select(F.array(*[F.pmod(F.xxhash64("id", F.lit(j)), F.lit(997)).cast("double") for j in range(10)]).alias("v"))
     points = [tuple(r["v"]) for r in vectors.limit(40).collect()]
