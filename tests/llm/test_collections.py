@@ -147,6 +147,34 @@ def test_passages_with_one_changed_word_are_found(spark):
     assert len({r.doc_id for r in found}) > 90 and all(r.similarity >= 0.8 and r.n_words >= 50 for r in found)
 
 
+def test_passages_are_linked_to_every_different_text_that_resembles_them(spark):
+    pick, texts = random.Random(8), []
+    for _ in range(60):
+        shared = prose(pick, 60).split()
+        # The first text resembles none of the others, the last one both between, which differ too much from each other.
+        for places in ((12, 25, 38, 50), (22,), (37,), ()):
+            changed = " ".join("other" if i in places else word for i, word in enumerate(shared))
+            texts.append(f"{prose(pick, 60)} {changed} {prose(pick, 60)}")
+    docs = spark.createDataFrame([(i, t, None, "s", 0) for i, t in enumerate(texts)], DOCS)
+    found = {(r.doc_id, r.kept_doc_id) for r in passages.repeated_passages(docs).collect()}
+    wanted = {(i + 3, i + k) for i in range(0, 240, 4) for k in (1, 2)}
+    assert found <= wanted and len(found) > 0.95 * len(wanted)
+
+
+def test_classes_and_blocks_of_surroundings_lose_no_link(spark, monkeypatch):
+    pick, texts = random.Random(9), []
+    shared = prose(pick, 60).split()
+    for i in range(40):
+        changed = " ".join("other" if i % 4 == 3 and k == 30 else word for k, word in enumerate(shared))
+        texts.append(f"{prose(pick, 60)} {changed} {prose(pick, 60)}")
+    docs = spark.createDataFrame([(i, t, None, "s", 0) for i, t in enumerate(texts)], DOCS)
+    for block in (passages.BLOCK, 7):
+        monkeypatch.setattr(passages, "BLOCK", block)
+        found = {(r.doc_id, r.kept_doc_id) for r in passages.repeated_passages(docs).collect()}
+        # Copies are linked to the first one, and so are both versions to each other.
+        assert found >= {(i, 3 if i % 4 == 3 else 0) for i in range(4, 40)} | {(3, 0)}
+
+
 def test_targets_share_what_full_sources_leave(spark):
     sizes = spark.createDataFrame([("a", 900), ("b", 60), ("c", 30), (None, 10)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
