@@ -175,6 +175,35 @@ def test_classes_and_blocks_of_surroundings_lose_no_link(spark, monkeypatch):
         assert found >= {(i, 3 if i % 4 == 3 else 0) for i in range(4, 40)} | {(3, 0)}
 
 
+def test_repeated_words_are_compared_at_few_places(spark):
+    pick = random.Random(10)
+    # Texts made up for the test: some words stand many times in a row.
+    texts = [f"{prose(pick, 60)} {'of ' * (200 + i)}{'the ' * (90 + i)}{prose(pick, 60)}" for i in range(12)]
+    docs = spark.createDataFrame([(i, t, None, "s", 0) for i, t in enumerate(texts)], DOCS)
+    places = F.sequence(F.lit(0), F.lit(350)).alias("places")
+    runs = passages._runs(passages._packed(docs).select("*", places), 46).where("around <> 0")
+    per_shingle = runs.groupBy("doc_id", "key").count().agg(F.max("count")).first()[0]
+    assert per_shingle <= 4
+    assert {r.doc_id for r in passages.repeated_passages(docs).collect()} == set(range(1, 12))
+
+
+def test_anchors_in_similar_windows_match_a_search_at_each(monkeypatch):
+    pick = np.random.default_rng(11)
+    for stretch in (passages.STRETCH, 30):
+        monkeypatch.setattr(passages, "STRETCH", stretch)
+        for _ in range(50):
+            a, b = pick.integers(0, 6, pick.integers(10, 60)), pick.integers(0, 6, pick.integers(10, 60))
+            b[:8], a[-8:] = a[:8], b[-8:]
+            at, kept_at = np.nonzero(a[:, None] == b)
+            order = np.lexsort([at, kept_at - at])
+            at, shift = at[order], (kept_at - at)[order]
+            want = []
+            for place, move in zip(at.tolist(), shift.tolist()):
+                low, high = max(0, -move), min(len(a), len(b) - move)
+                want.append(bool(passages._around(a[low:high], b[low + move : high + move], place - low, 7, 0.8)))
+            assert passages._promising(a, b, at, shift, 7, 0.8).tolist() == want
+
+
 def test_targets_share_what_full_sources_leave(spark):
     sizes = spark.createDataFrame([("a", 900), ("b", 60), ("c", 30), (None, 10)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
